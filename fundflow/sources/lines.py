@@ -131,5 +131,5 @@ def classify_ledger_lines(lines: DataFrame) -> DataFrame:
         drop_date("file_name").alias("drop_date"),
         *typed,
         reason.alias("reject_reason"),
-        F.col("text").alias("line"),
+        F.when(~ok, F.col("text")).alias("line"),
     )
