@@ -53,11 +53,6 @@ def daily_totals(
     return zero_filled_series(spark, totals, start, end, ["purchase", "redeem"], keys)
 
 
-def daily_rates(fund_yield: DataFrame, shibor: DataFrame) -> DataFrame:
-    """Yield and interbank rates per day; days in only one table keep nulls for the other."""
-    return yield_by_day(fund_yield).join(shibor_by_day(shibor), "report_date", "full")
-
-
 def daily_features(
     spark: SparkSession,
     ledger: DataFrame,
@@ -78,10 +73,8 @@ def daily_features(
     """
     series = daily_totals(spark, ledger, start, end, keys, profile)
     lags = lagged(series, ["purchase", "redeem"], LAG_DAYS, keys, fill_with_mean=True, name="lag{k}_{m}")
-    rates = yield_by_day(fund_yield, ("mfd_daily_yield",)).join(
-        shibor_by_day(shibor, ("Interest_O_N",)), "report_date", "full"
-    )
-    out = with_daily_rates(lags, rates, "left")
+    out = with_daily_rates(lags, yield_by_day(fund_yield, ("mfd_daily_yield",)), "left")
+    out = with_daily_rates(out, shibor_by_day(shibor, ("Interest_O_N",)), "left")
     return out.select(
         *keys,
         "report_date",
@@ -129,7 +122,7 @@ def future_frame(
     cut-off, so every forecast day carries the same rates. The single row of
     last values is expanded into the forecast days with ``explode``.
     """
-    rates = yield_by_day(fund_yield, ("mfd_daily_yield",)).join(shibor_by_day(shibor), "report_date", "full")
+    rates = yield_by_day(fund_yield, ("mfd_daily_yield",)).unionByName(shibor_by_day(shibor), allowMissingColumns=True)
     last = last_known(rates, ["mfd_daily_yield", *TENORS], cutoff)
     days = F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("report_date")
     out = last.select(days, "mfd_daily_yield", *TENORS)
