@@ -21,6 +21,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundflow.operators.partitioning import spread
 from fundflow.plans.series.daily import CUTOFF, HORIZON_END, HORIZON_START, future_frame
 from fundflow.plans.series.frames import star_join_frame, with_split
 from fundflow.sources.ledger import PURCHASE, REDEEM, ledger_rows
@@ -69,56 +70,71 @@ def prepare(frame: DataFrame, spec: ForestSpec) -> DataFrame:
     return out.na.fill(0.0, subset=[c for c in spec.numeric if c in RATES])
 
 
+def model_frame(frame: DataFrame, spec: ForestSpec, extra: Sequence[str] = ()) -> DataFrame:
+    """The usable rows of ``frame`` with only the label, the features and ``extra``."""
+    return prepare(frame, spec).select(spec.label, *spec.categories, *spec.numeric, *extra)
+
+
 def fit_forest(train: DataFrame, spec: ForestSpec, seed: int = SEED) -> PipelineModel:
     """Fit category encoders, assembler and a regression forest as one pipeline.
 
-    The training frame is persisted while fitting, because the encoders and
-    the forest read it several times. ``maxBins`` is raised to the largest
-    category count when a column has more categories than the default bins.
+    The encoders and the forest read the training frame several times, so
+    callers pass a persisted frame (see :func:`cached`). ``maxBins`` is raised
+    to the largest category count when a column has more categories than the
+    default number of bins.
     """
     if spec.label in spec.feature_names():
         raise ValueError(f"label {spec.label!r} is also a feature")
-    train = train.persist()
-    try:
-        stages = []
-        inputs: list[str] = []
-        max_bins = 32
-        if spec.categories:
-            invalid = "skip" if spec.skip_incomplete else "keep"
-            indexer = StringIndexer(
-                inputCols=list(spec.categories),
-                outputCols=[f"{c}_idx" for c in spec.categories],
-                handleInvalid=invalid,
-                stringOrderType="frequencyDesc",
-            ).fit(train)
-            max_bins = max(max_bins, *[len(labels) + 1 for labels in indexer.labelsArray])
-            stages.append(indexer)
-            if spec.encode == "onehot":
-                stages.append(
-                    OneHotEncoder(
-                        inputCols=[f"{c}_idx" for c in spec.categories],
-                        outputCols=[f"{c}_vec" for c in spec.categories],
-                        dropLast=True,
-                    )
+    stages = []
+    inputs: list[str] = []
+    max_bins = 32
+    if spec.categories:
+        invalid = "skip" if spec.skip_incomplete else "keep"
+        indexer = StringIndexer(
+            inputCols=list(spec.categories),
+            outputCols=[f"{c}_idx" for c in spec.categories],
+            handleInvalid=invalid,
+            stringOrderType="frequencyDesc",
+        ).fit(train)
+        max_bins = max(max_bins, *[len(labels) + 1 for labels in indexer.labelsArray])
+        stages.append(indexer)
+        if spec.encode == "onehot":
+            stages.append(
+                OneHotEncoder(
+                    inputCols=[f"{c}_idx" for c in spec.categories],
+                    outputCols=[f"{c}_vec" for c in spec.categories],
+                    dropLast=True,
                 )
-                inputs += [f"{c}_vec" for c in spec.categories]
-            else:
-                inputs += [f"{c}_idx" for c in spec.categories]
-        inputs += list(spec.numeric)
-        stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip"))
-        stages.append(
-            RandomForestRegressor(
-                featuresCol="features",
-                labelCol=spec.label,
-                numTrees=NUM_TREES,
-                maxDepth=MAX_DEPTH,
-                maxBins=max_bins,
-                seed=seed,
             )
+            inputs += [f"{c}_vec" for c in spec.categories]
+        else:
+            inputs += [f"{c}_idx" for c in spec.categories]
+    inputs += list(spec.numeric)
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip"))
+    stages.append(
+        RandomForestRegressor(
+            featuresCol="features",
+            labelCol=spec.label,
+            numTrees=NUM_TREES,
+            maxDepth=MAX_DEPTH,
+            maxBins=max_bins,
+            seed=seed,
         )
-        return Pipeline(stages=stages).fit(train)
-    finally:
-        train.unpersist()
+    )
+    return Pipeline(stages=stages).fit(train)
+
+
+class cached:
+    """Context manager: the frame spread over the cluster and persisted, released on exit."""
+
+    def __init__(self, frame: DataFrame):
+        self.frame = spread(frame).persist()
+
+    def __enter__(self) -> DataFrame:
+        return self.frame
+
+    def __exit__(self, *exc) -> None:
+        self.frame.unpersist()
 
 
 def rmse(model: PipelineModel, frame: DataFrame, label: str, split: str) -> DataFrame:
@@ -167,17 +183,18 @@ def forecast_daily_total(
 
 
 def forest_forecast(tables: Tables, spec: ForestSpec, with_rmse: bool = True) -> DataFrame:
-    """September 2014 daily purchase totals, with the forest's training RMSE on every row."""
-    train = prepare(training_frame(tables), spec)
-    model = fit_forest(train, spec)
+    """September 2014 daily purchase totals; with ``with_rmse``, the training RMSE on every row.
+
+    The model frame is cached for the fit and the error pass, which runs
+    eagerly (its result is one number), and is released before returning.
+    """
+    with cached(model_frame(training_frame(tables), spec)) as train:
+        model = fit_forest(train, spec)
+        err = rmse(model, train, spec.label, "train").first() if with_rmse else None
     out = forecast_daily_total(tables, model, spec)
-    if not with_rmse:
+    if err is None:
         return out
-    err = rmse(model, train, spec.label, "train")
-    # The error frame has exactly one row; attach it by its split label.
-    return out.withColumn("split", F.lit("train")).join(F.broadcast(err), "split").select(
-        "report_date", "purchase", F.col("rmse").alias("train_rmse")
-    )
+    return out.withColumn("train_rmse", F.lit(err["rmse"]))
 
 
 def forecast_forest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,12 +213,22 @@ def forecast_forest_onehot_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_rmse(frame: DataFrame, spec: ForestSpec, train_share: float = 0.7, seed: int = SEED) -> DataFrame:
-    """Fit on a seeded ``train_share`` of rows; RMSE and row count on both sides."""
+    """Fit on a seeded ``train_share`` of rows; RMSE and row count on both sides.
+
+    The split is decided by each row's values (see :func:`with_split`), so it
+    does not depend on partitioning. The frame is cached once for the fit and
+    both error passes.
+    """
+    spark = frame.sparkSession
     split = with_split(prepare(frame, spec), train_share, seed)
-    train = split.where(F.col("split") == "train")
-    hold = split.where(F.col("split") == "holdout")
-    model = fit_forest(train, spec, seed)
-    return rmse(model, train, spec.label, "train").unionByName(rmse(model, hold, spec.label, "holdout"))
+    rows = []
+    with cached(split.select(spec.label, *spec.categories, *spec.numeric, "split")) as data:
+        train = data.where(F.col("split") == "train")
+        model = fit_forest(train, spec, seed)
+        for side in ("train", "holdout"):
+            r = rmse(model, data.where(F.col("split") == side), spec.label, side).first()
+            rows.append((r["split"], r["rows"], r["rmse"]))
+    return spark.createDataFrame(rows, "split string, rows bigint, rmse double")
 
 
 def forecast_forest_holdout_rmse_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,7 +244,8 @@ def evaluate_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
 def forest_feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Relative importance of each input of the indexed-category forest, highest first."""
     tables = Tables(spark, folder)
-    model = fit_forest(prepare(training_frame(tables), INDEX_SPEC), INDEX_SPEC)
+    with cached(model_frame(training_frame(tables), INDEX_SPEC)) as train:
+        model = fit_forest(train, INDEX_SPEC)
     importances = model.stages[-1].featureImportances.toArray()
     rows = sorted(zip(INDEX_SPEC.feature_names(), (float(v) for v in importances)), key=lambda r: -r[1])
     ranked = [(name, value, i + 1) for i, (name, value) in enumerate(rows)]

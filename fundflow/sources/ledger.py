@@ -58,7 +58,10 @@ def ledger_rows(
     df = raw
     if start is not None or end is not None:
         df = df.where(compact_date_prefilter("report_date", start, end))
-    df = df.select("user_id", compact_date("report_date").alias("report_date"), *columns)
+    # The parsed date is produced by a one-row generator so that the filter
+    # below reads the stored value instead of parsing the string again.
+    df = df.select("user_id", *columns, F.inline(F.array(F.struct(compact_date("report_date").alias("report_date")))))
+    df = df.select("user_id", "report_date", *columns)
     cond = F.col("report_date").isNotNull()
     if start is not None:
         cond = cond & (F.col("report_date") >= F.lit(start))

@@ -14,15 +14,28 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.dates import compact_date
 from fundflow.functions.text import field, is_integer_text, strip_cr
+from fundflow.operators.partitioning import spread
 from fundflow.sources.ledger import LEDGER_COLUMNS, LEDGER_HEADER
 
-DROP_DATE_PATTERN = r"_([0-9]{8})\.csv$"
-
 
 def drop_date(file_name: Column | str) -> Column:
-    """The ``yyyyMMdd`` date in a drop's file name, as a DATE."""
+    """The ``yyyyMMdd`` date of a drop's file name ``..._yyyyMMdd.csv``, as a DATE."""
     col = F.col(file_name) if isinstance(file_name, str) else file_name
-    return compact_date(F.regexp_extract(col, DROP_DATE_PATTERN, 1), trim=False)
+    stamped = col.endswith(".csv") & (F.substring(col, -13, 1) == F.lit("_"))
+    return F.when(stamped, compact_date(F.substring(col, -12, 8), trim=False))
+
+
+def evaluate_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
+    """``keep`` plus ``columns``, each computed once per row.
+
+    The optimizer substitutes a derived column's expression into every filter
+    and projection that reads it, so an expensive expression (such as a split
+    read by 18 field checks) would run once per use. Producing the columns
+    from a one-row ``inline`` generator stores them instead: filters above a
+    generator cannot be pushed into it, and later steps read plain values.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*keep, F.inline(F.array(row)))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -31,12 +44,10 @@ def data_lines(lines: DataFrame) -> DataFrame:
     Returns ``file_name``, ``line_no``, ``text`` and ``fields`` (the text split
     on commas, empty fields kept).
     """
-    text = strip_cr("line")
-    return (
-        lines.select("file_name", "line_no", text.alias("text"))
-        .where((F.trim(F.col("text")) != F.lit("")) & (F.col("text") != F.lit(LEDGER_HEADER)))
-        .withColumn("fields", F.split(F.col("text"), ",", -1))
-    )
+    text = F.col("text")
+    cleaned = evaluate_once(spread(lines), ["file_name", "line_no"], {"text": strip_cr("line")})
+    kept = cleaned.where((F.trim(text) != F.lit("")) & (text != F.lit(LEDGER_HEADER)))
+    return evaluate_once(kept, ["file_name", "line_no", "text"], {"fields": F.split(text, ",", -1)})
 
 
 def _empty_or_int(c: Column) -> Column:
@@ -44,7 +55,15 @@ def _empty_or_int(c: Column) -> Column:
 
 
 def _amount(c: Column) -> Column:
-    return F.when(c == F.lit(""), F.lit(0).cast("bigint")).otherwise(c.cast("bigint"))
+    """An empty field as 0, an integer as its value, anything else (or an overflow) as null."""
+    return F.when(c == F.lit(""), F.lit(0).cast("bigint")).otherwise(c.try_cast("bigint"))
+
+
+INT = "[+-]?[0-9]+"
+# A line whose fields 4 and 8 are empty or integers and whose field 1 has 8 digits.
+FLOW_LINE = rf"^[^,]*,[0-9]{{8}},[^,]*,[^,]*,(?:{INT})?,[^,]*,[^,]*,[^,]*,(?:{INT})?(?:,.*)?$"
+# A line with 18 or more fields: fields 0 and 2-17 empty or integers, field 1 of 8 digits.
+LEDGER_LINE = rf"^(?:{INT})?,[0-9]{{8}}(?:,(?:{INT})?){{16}}(?:,.*)?$"
 
 
 def classify_flow_lines(lines: DataFrame) -> DataFrame:
@@ -54,26 +73,46 @@ def classify_flow_lines(lines: DataFrame) -> DataFrame:
     ``yyyyMMdd`` date and fields 4 and 8 are empty or integers; an empty
     amount counts as 0. Columns: ``file_name``, ``line_no``, ``user_text``,
     ``report_date``, ``purchase``, ``redeem``, ``reject_reason``.
+
+    One anchored pattern checks the shape of the whole line; the per-field
+    reasons are worked out only for the lines that fail it.
     """
     df = data_lines(lines)
-    n = F.size("fields")
     day = compact_date(field("fields", 1), trim=False)
     p_raw, r_raw = field("fields", 4), field("fields", 8)
-    reason = (
-        F.when(n < 9, F.lit("fewer than 9 fields"))
+    purchase, redeem = _amount(p_raw), _amount(r_raw)
+    why = (
+        F.when(F.size("fields") < 9, F.lit("fewer than 9 fields"))
         .when(day.isNull(), F.lit("invalid report_date"))
         .when(~_empty_or_int(p_raw), F.lit("invalid purchase amount"))
-        .when(~_empty_or_int(r_raw), F.lit("invalid redeem amount"))
+        .otherwise(F.lit("invalid redeem amount"))
+    )
+    reason = (
+        F.when(~F.col("text").rlike(FLOW_LINE), why)
+        .when(day.isNull(), F.lit("invalid report_date"))
+        .when(purchase.isNull(), F.lit("invalid purchase amount"))
+        .when(redeem.isNull(), F.lit("invalid redeem amount"))
+    )
+    parsed = evaluate_once(
+        df,
+        ["file_name", "line_no"],
+        {
+            "user_text": field("fields", 0),
+            "report_date": day,
+            "purchase": purchase,
+            "redeem": redeem,
+            "reject_reason": reason,
+        },
     )
-    ok = reason.isNull()
-    return df.select(
+    ok = F.col("reject_reason").isNull()
+    return parsed.select(
         "file_name",
         "line_no",
-        field("fields", 0).alias("user_text"),
-        day.alias("report_date"),
-        F.when(ok, _amount(p_raw)).alias("purchase"),
-        F.when(ok, _amount(r_raw)).alias("redeem"),
-        reason.alias("reject_reason"),
+        "user_text",
+        "report_date",
+        F.when(ok, F.col("purchase")).alias("purchase"),
+        F.when(ok, F.col("redeem")).alias("redeem"),
+        "reject_reason",
     )
 
 
@@ -103,33 +142,40 @@ def classify_ledger_lines(lines: DataFrame) -> DataFrame:
 
     A line is accepted when it has at least 18 fields, field 1 is a valid
     ``yyyyMMdd`` date and fields 0 and 2 to 17 are empty or integers. Empty
-    fields become null; fields beyond 18 are ignored.
+    fields become null; fields beyond 18 are ignored. One anchored pattern
+    checks the shape of the whole line, and each field is cast once.
     """
     df = data_lines(lines)
-    n = F.size("fields")
     day = compact_date(field("fields", 1), trim=False)
-    int_positions = [0] + list(range(2, len(LEDGER_COLUMNS)))
-    all_ints = F.lit(True)
-    for i in int_positions:
-        all_ints = all_ints & _empty_or_int(field("fields", i))
-    reason = (
-        F.when(n < len(LEDGER_COLUMNS), F.lit(f"fewer than {len(LEDGER_COLUMNS)} fields"))
-        .when(day.isNull(), F.lit("invalid report_date"))
-        .when(~all_ints, F.lit("non-integer field"))
-    )
-    ok = reason.isNull()
-    typed = []
+    values: dict[str, Column] = {}
+    overflow = F.lit(False)
     for i, name in enumerate(LEDGER_COLUMNS):
-        raw = field("fields", i)
         if name == "report_date":
-            typed.append(F.when(ok, day).alias(name))
-        else:
-            typed.append(F.when(ok & (raw != F.lit("")), raw.cast("bigint")).alias(name))
-    return df.select(
+            continue
+        raw = field("fields", i)
+        values[name] = F.when(raw != F.lit(""), raw.try_cast("bigint"))
+        overflow = overflow | ((raw != F.lit("")) & F.col(name).isNull())
+    why = (
+        F.when(F.size("fields") < len(LEDGER_COLUMNS), F.lit(f"fewer than {len(LEDGER_COLUMNS)} fields"))
+        .when(F.col("report_date").isNull(), F.lit("invalid report_date"))
+        .otherwise(F.lit("non-integer field"))
+    )
+    reason = (
+        F.when(~F.col("text").rlike(LEDGER_LINE), why)
+        .when(F.col("report_date").isNull(), F.lit("invalid report_date"))
+        .when(overflow, F.lit("non-integer field"))
+    )
+    cast = evaluate_once(df, ["file_name", "line_no", "text", "fields"], {"report_date": day, **values})
+    parsed = cast.select(
+        "file_name", "line_no", "text", "report_date", *values, reason.alias("reject_reason")
+    )
+    ok = F.col("reject_reason").isNull()
+    typed = [F.when(ok, F.col(name)).alias(name) for name in LEDGER_COLUMNS]
+    return parsed.select(
         "file_name",
         "line_no",
         drop_date("file_name").alias("drop_date"),
         *typed,
-        reason.alias("reject_reason"),
+        "reject_reason",
         F.when(~ok, F.col("text")).alias("line"),
     )
