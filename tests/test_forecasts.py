@@ -32,6 +32,23 @@ def test_weekday_matches_reference_sql(spark, request, name, job, folder_name):
     assert assert_same(job(spark, folder), reference_sql(PKG, name), folder) > 0
 
 
+@pytest.mark.parametrize(
+    "name,job",
+    [
+        ("fit_linear_coefficients", linear.fit_linear_coefficients_job),
+        ("linear_train_rmse", linear.linear_train_rmse_job),
+        ("forecast_linear", linear.forecast_linear_job),
+        ("forecast_linear_own_lags", linear.forecast_linear_own_lags_job),
+        ("forecast_linear_by_city", linear.forecast_linear_by_city_job),
+        ("forecast_linear_backtest", linear.forecast_linear_backtest_job),
+    ],
+)
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_linear_matches_reference_sql(spark, request, name, job, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    assert assert_same(job(spark, folder), reference_sql(PKG, name), folder, rel=1e-7) > 0
+
+
 def _numpy_forecast(features, train_start, cutoff, horizon_days, rates, redeem_lag="purchase"):
     """Brute-force fit and day-by-day recursion over collected rows."""
     rows = sorted(features, key=lambda r: r.report_date)
