@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import calendar_parts
@@ -152,20 +152,31 @@ def user_daily_lags_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_calendar_spine(ledger: DataFrame) -> DataFrame:
-    """Per user, every day from the first to the last recorded day, zero-filled, with ``has_row``."""
+    """Per user, every day from the first to the last recorded day, zero-filled, with ``has_row``.
+
+    One pass: the ledger is totalled per user and day, then each recorded day
+    expands into itself and the empty days before the user's next recorded
+    day (found with ``lead`` over the user's days). No join with a generated
+    calendar is needed, and a user's window holds at most one row per day.
+    """
     per_day = flow_totals(ledger_rows(ledger), ["user_id", "report_date"])
-    bounds = per_day.groupBy("user_id").agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi"))
-    spine = bounds.select(
-        "user_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("report_date")
+    following = F.lead("report_date").over(Window.partitionBy("user_id").orderBy("report_date"))
+    covered = per_day.withColumn("last_covered", F.coalesce(F.date_sub(following, 1), F.col("report_date")))
+    expanded = covered.select(
+        "user_id",
+        F.col("report_date").alias("recorded"),
+        "purchase",
+        "redeem",
+        F.explode(F.sequence(F.col("report_date"), F.col("last_covered"), F.expr("INTERVAL 1 DAY"))).alias("report_date"),
     )
-    joined = spine.join(per_day.withColumn("has_row", F.lit(True)), ["user_id", "report_date"], "left")
+    has_row = F.col("report_date") == F.col("recorded")
     zero = F.lit(0).cast("bigint")
-    return joined.select(
+    return expanded.select(
         "user_id",
         "report_date",
-        F.coalesce("purchase", zero).alias("purchase"),
-        F.coalesce("redeem", zero).alias("redeem"),
-        F.coalesce("has_row", F.lit(False)).alias("has_row"),
+        F.when(has_row, F.col("purchase")).otherwise(zero).alias("purchase"),
+        F.when(has_row, F.col("redeem")).otherwise(zero).alias("redeem"),
+        has_row.alias("has_row"),
     )
 
 
