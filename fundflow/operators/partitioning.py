@@ -28,3 +28,23 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if current >= target:
         return df
     return df.repartition(target)
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Compute a small frame once and reuse it for the rest of the job.
+
+    Meant for results bounded by the calendar or the number of series (daily
+    features, model inputs) that several later steps read. With a checkpoint
+    folder configured on the session (``spark.checkpoint.dir``, a shared
+    folder on a cluster), the frame is checkpointed eagerly: written there
+    and read back with its lineage cut, so a lost executor costs nothing.
+    Without one, it is persisted and recomputed from lineage if lost.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+    if sc.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    return df.persist()

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundflow.operators.partitioning import pin
 from fundflow.operators.regression import LinearModel, fit_ols, history_tail, recursive_forecast, training_rmse
 from fundflow.plans.series.daily import CUTOFF, HISTORY_START, HORIZON_END, HORIZON_START, daily_features, future_frame
 from fundflow.sources.tables import Tables
@@ -40,9 +41,9 @@ def fit_models(
     The purchase model uses purchase lags; the redeem model uses the lags of
     ``redeem_lags``. Returns the models and the training frame.
     """
-    # The training frame is one row per series and day; it is kept in memory
-    # because the solver reads it more than once.
-    train = features.where(F.col("report_date").between(F.lit(train_start), F.lit(cutoff))).persist()
+    # The training frame is one row per series and day; it is pinned because
+    # the solver reads it more than once.
+    train = pin(features.where(F.col("report_date").between(F.lit(train_start), F.lit(cutoff))))
     models = {
         "purchase": fit_ols(train, model_features("purchase"), "purchase"),
         "redeem": fit_ols(train, model_features(redeem_lags), "redeem"),
@@ -66,8 +67,10 @@ def linear_forecast(
     keys. Returns ``keys``, ``report_date``, ``purchase`` and ``redeem``.
     """
     profile = tables.user_profile if keys else None
-    features = daily_features(
-        spark, tables.user_balance, tables.fund_yield, tables.shibor, HISTORY_START, cutoff, keys, profile
+    # The daily features are read by both fits and by the history tail; they
+    # hold one row per series and day, so they are computed once and pinned.
+    features = pin(
+        daily_features(spark, tables.user_balance, tables.fund_yield, tables.shibor, HISTORY_START, cutoff, keys, profile)
     )
     models, _ = fit_models(features, train_start, cutoff, redeem_lags)
     history = history_tail(features, cutoff, 7).select(*keys, "report_date", *MEASURES)
