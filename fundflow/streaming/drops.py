@@ -50,13 +50,66 @@ def _per_batch_writer(table: str, reduce: Callable[[DataFrame], DataFrame]) -> C
     return write
 
 
-def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """Rows written by the per-batch writer, keeping the first run of each batch."""
-    written = spark.read.parquet(table)
+SNAPSHOTS = "_snapshots"
+
+
+def read_batches(spark: SparkSession, table: str, after: int = -1, upto: int | None = None) -> DataFrame:
+    """Rows written by the per-batch writer for batches in ``(after, upto]``, first run of each batch only."""
+    written = spark.read.parquet(table).where(F.col("batch_id") > after)
+    if upto is not None:
+        written = written.where(F.col("batch_id") <= upto)
     first = written.groupBy("batch_id").agg(F.min("run").alias("run"))
     return written.join(first, ["batch_id", "run"], "left_semi").drop("batch_id", "run")
 
 
+def _sum_by(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot (first run) and the last batch it covers, or ``(None, -1)``."""
+    path = f"{table}/{SNAPSHOTS}"
+    try:
+        snaps = spark.read.parquet(path)
+    except Exception:
+        return None, -1
+    through = snaps.agg(F.max("through")).first()[0]
+    if through is None:
+        return None, -1
+    latest = snaps.where(F.col("through") == through)
+    run = latest.agg(F.min("run")).first()[0]
+    return latest.where(F.col("run") == run).drop("through", "run"), int(through)
+
+
+def additive_totals(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """Current totals of an additive stream output: the latest snapshot plus the batches after it."""
+    snapshot, through = _latest_snapshot(spark, table)
+    rows = read_batches(spark, table, after=through)
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
+    return _sum_by(rows, keys)
+
+
+def compact(spark: SparkSession, table: str, keys: list[str]) -> int:
+    """Write a snapshot of the totals through the newest written batch; returns that batch id.
+
+    Readers then combine the snapshot with later batches only, so reading
+    stays cheap however long the stream runs. Nothing is rewritten or
+    removed: a snapshot goes to a new ``through=N/run=R`` folder.
+    """
+    snapshot, through = _latest_snapshot(spark, table)
+    top = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    if top is None or top <= through:
+        return through
+    rows = read_batches(spark, table, after=through, upto=top)
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
+    out = f"{table}/{SNAPSHOTS}/through={top}/run={uuid.uuid4().hex}"
+    _sum_by(rows, keys).write.mode("errorifexists").parquet(out)
+    return int(top)
+
+
 def _start(stream: DataFrame, writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
@@ -88,7 +141,7 @@ def start_daily_flow(
 
 def daily_flow_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current daily totals of :func:`start_daily_flow`."""
-    return _daily_sums(read_batches(spark, table), ["report_date"])
+    return additive_totals(spark, table, ["report_date"])
 
 
 def start_city_daily_flow(
@@ -115,7 +168,7 @@ def start_city_daily_flow(
 
 def city_daily_flow_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current per-city daily totals of :func:`start_city_daily_flow`."""
-    return _daily_sums(read_batches(spark, table), ["city", "report_date"])
+    return additive_totals(spark, table, ["city", "report_date"])
 
 
 def _active_day_mask(
@@ -173,7 +226,14 @@ def start_active_users(
 
 def active_users_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current monthly active-user counts of :func:`start_active_users`."""
-    return read_batches(spark, table).groupBy("month").agg(F.sum("delta").cast("bigint").alias("active_users"))
+    totals = additive_totals(spark, table, ["month"])
+    return totals.select("month", F.col("delta").cast("bigint").alias("active_users"))
+
+
+# Keys of each additive output, for :func:`compact`.
+DAILY_KEYS = ["report_date"]
+CITY_KEYS = ["city", "report_date"]
+ACTIVE_KEYS = ["month"]
 
 
 def start_ingest_lines(

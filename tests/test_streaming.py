@@ -50,13 +50,16 @@ def waves(spark):
     return df, root, first, second
 
 
-def _run_twice(spark, waves, start, name, **kw):
+def _run_twice(spark, waves, start, name, compact_keys=None, **kw):
     df, root, first, second = waves
     landing = os.path.join(root, name, "landing")
     table = os.path.join(root, name, "table")
     ckpt = os.path.join(root, name, "ckpt")
     first.repartition(4, "file_name").write.parquet(os.path.join(landing, "wave1"))
     start(spark, landing, table=table, checkpoint=ckpt, max_files_per_trigger=2, **kw).awaitTermination()
+    if compact_keys:
+        # Compacting between the waves must not change what readers see.
+        assert drops.compact(spark, table, compact_keys) >= 0
     second.repartition(4, "file_name").write.parquet(os.path.join(landing, "wave2"))
     start(spark, landing, table=table, checkpoint=ckpt, max_files_per_trigger=2, **kw).awaitTermination()
     # A third start with nothing new must not change anything.
@@ -65,10 +68,12 @@ def _run_twice(spark, waves, start, name, **kw):
 
 
 def test_daily_flow_stream_equals_batch(spark, waves):
-    df, table = _run_twice(spark, waves, drops.start_daily_flow, "daily")
+    df, table = _run_twice(spark, waves, drops.start_daily_flow, "daily", compact_keys=drops.DAILY_KEYS)
     got = sorted(drops.daily_flow_totals(spark, table).collect())
     want = sorted(batch.daily_flow_text(df).collect())
     assert got == want and len(got) > 30
+    drops.compact(spark, table, drops.DAILY_KEYS)
+    assert sorted(drops.daily_flow_totals(spark, table).collect()) == want
 
 
 def test_city_stream_matches_profiles(spark, waves):
@@ -81,7 +86,7 @@ def test_city_stream_matches_profiles(spark, waves):
 
 
 def test_active_users_stream_counts_each_user_day_once(spark, waves):
-    df, table = _run_twice(spark, waves, drops.start_active_users, "active")
+    df, table = _run_twice(spark, waves, drops.start_active_users, "active", compact_keys=drops.ACTIVE_KEYS)
     got = {r.month: r.active_users for r in drops.active_users_counts(spark, table).collect()}
     per_user = activity_lines(df).groupBy("user_id", F.trunc("report_date", "month").alias("month")).agg(
         F.count_distinct("report_date").alias("active_days")
