@@ -51,23 +51,42 @@ def star_join_frame_job(spark: SparkSession, folder: str) -> DataFrame:
     return star_join_frame(t.user_balance, t.user_profile, t.fund_yield, t.shibor)
 
 
-def category_index(frame: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
+def category_index(frame: DataFrame, features: Sequence[str] = CATEGORY_FEATURES, weight: str | None = None) -> DataFrame:
     """Number each feature's non-null values from 0 by falling row count, ties in ascending order.
 
     This is the numbering of ``StringIndexer`` with ``frequencyDesc`` order.
     The counts are one aggregation over (feature, value) pairs; the ranking
-    window then sees one row per distinct value.
+    window then sees one row per distinct value. With ``weight``, each input
+    row stands for that many rows (for frames already counted per user).
     """
+    w = F.col(weight) if weight else F.lit(1).cast("bigint")
     pairs = frame.select(
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features])).alias("p")
-    ).select("p.feature", "p.value")
-    counts = pairs.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count("*").alias("rows"))
+        F.explode(
+            F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"), w.alias("n")) for f in features])
+        ).alias("p")
+    ).select("p.feature", "p.value", "p.n")
+    counts = pairs.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.sum("n").alias("rows"))
     w = Window.partitionBy("feature").orderBy(F.desc("rows"), F.asc("value"))
     return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
 
 
+def star_join_rows_per_user(ledger: DataFrame, profile: DataFrame, fund_yield: DataFrame, shibor: DataFrame) -> DataFrame:
+    """Rows of :func:`star_join_frame` counted per user, with the user's profile columns.
+
+    The rate joins are broadcasts, so the ledger is counted per user before
+    anything is shuffled, and the profile join sees one row per user.
+    """
+    rows = ledger_rows(ledger, columns=())
+    rows = rows.join(F.broadcast(yield_by_day(fund_yield, ()).distinct()), "report_date", "left_semi")
+    rows = rows.join(F.broadcast(shibor_by_day(shibor, ()).distinct()), "report_date", "left_semi")
+    per_user = rows.groupBy("user_id").agg(F.count("*").alias("rows"))
+    return per_user.join(profile.select("user_id", *PROFILE_COLUMNS), "user_id", "inner")
+
+
 def category_index_job(spark: SparkSession, folder: str) -> DataFrame:
-    return category_index(star_join_frame_job(spark, folder))
+    t = Tables(spark, folder)
+    counted = star_join_rows_per_user(t.user_balance, t.user_profile, t.fund_yield, t.shibor)
+    return category_index(counted, weight="rows")
 
 
 def one_hot_profiles(profile: DataFrame, features: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
