@@ -156,14 +156,20 @@ def start_city_daily_flow(
 ) -> StreamingQuery:
     """Keep per-city daily totals of the used drop lines whose user has a profile.
 
-    The stream is joined with the static profile table inside the query, so
-    each line is matched once, when it arrives.
+    Each micro-batch is first reduced to one row per user and day, then
+    joined with the static profile table and totalled per city and day, so
+    an account with many lines reaches the join once per day.
     """
     lines = flow_lines(read_drops(spark, landing, max_files_per_trigger))
     lines = lines.where(is_integer_text("user_text")).withColumn("user_id", F.col("user_text").cast("bigint"))
-    matched = lines.join(profile.select("user_id", "city"), "user_id", "inner")
-    writer = _per_batch_writer(table, lambda b: _daily_sums(b, ["city", "report_date"]))
-    return _start(matched, writer, checkpoint, available_now, processing_time)
+    cities = profile.select("user_id", "city")
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        per_user = _daily_sums(batch, ["user_id", "report_date"])
+        return _daily_sums(per_user.join(cities, "user_id", "inner"), ["city", "report_date"])
+
+    writer = _per_batch_writer(table, reduce)
+    return _start(lines, writer, checkpoint, available_now, processing_time)
 
 
 def city_daily_flow_totals(spark: SparkSession, table: str) -> DataFrame:
