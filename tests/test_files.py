@@ -61,3 +61,13 @@ def test_sql_over_views_with_parameters(spark, sf001):
     )
     want = Tables(spark, sf001).user_profile.where("city = '5301204'").count()
     assert df.first().n == want > 0
+
+
+def test_csv_directory_round_trip(spark, sf001):
+    from fundflow.sources.sinks import write_csv
+
+    out = os.path.join(tempfile.mkdtemp(prefix="fundflow-csvout-"), "monthly")
+    monthly = flows.monthly_flow_job(spark, sf001)
+    write_csv(monthly, out)
+    back = spark.read.option("header", True).schema("month date, purchase long, redeem long").csv(out)
+    assert sorted(back.collect()) == sorted(monthly.collect())

@@ -194,3 +194,21 @@ def test_user_weekday_forecast_brute_force(spark):
     assert out[(2, dt.date(2014, 9, 6))].purchase == 5.0
     assert out[(2, dt.date(2014, 9, 7))].purchase == 0.0
     assert out[(3, dt.date(2014, 9, 1))].purchase == 0.0
+
+
+def test_rmse_equals_regression_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    # Made-up rows for this test: a label with a category effect plus noise.
+    rng = np.random.default_rng(11)
+    rows = [
+        (str(i % 2), "c", "Leo", 2014, 7, 1 + i % 7, int(100 * (i % 2) + rng.normal(0, 5)), 0, *[3.0] * 9)
+        for i in range(400)
+    ]
+    cols = "sex string, city string, constellation string, year int, month int, dayofweek int, " \
+           "total_purchase_amt long, total_redeem_amt long, " + ", ".join(f"{c} double" for c in forest.RATES)
+    frame = spark.createDataFrame(rows, cols)
+    model = forest.fit_forest(frame, forest.INDEX_SPEC)
+    ours = forest.rmse(model, frame, "total_purchase_amt", "train").first()
+    theirs = RegressionEvaluator(labelCol="total_purchase_amt", metricName="rmse").evaluate(model.transform(frame))
+    assert ours.rows == 400 and ours.rmse == pytest.approx(theirs, rel=1e-9)
