@@ -206,12 +206,18 @@ def start_active_users(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep monthly counts of users active on at least 5 distinct days.
 
     The state per (user, month) is one integer, a bit per day of the month,
     so repeated and late lines are idempotent and the state stays small.
     Each micro-batch writes the changes in active users per month.
+
+    Adaptive execution does not resize a stateful stream, so
+    ``state_partitions`` sets how many state partitions the query gets on
+    its first start (later starts keep the number stored in the checkpoint);
+    by default the session's shuffle partitions are used.
     """
     act = activity_lines(read_drops(spark, landing, max_files_per_trigger))
     days = act.select(
@@ -227,7 +233,17 @@ def start_active_users(
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
     writer = _per_batch_writer(table, lambda b: b.groupBy("month").agg(F.sum("delta").alias("delta")))
-    return _start(changes, writer, checkpoint, available_now, processing_time)
+    if not state_partitions:
+        return _start(changes, writer, checkpoint, available_now, processing_time)
+    # A started query keeps a copy of the session settings, so the session's
+    # own value is restored right after the start.
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return _start(changes, writer, checkpoint, available_now, processing_time)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def active_users_counts(spark: SparkSession, table: str) -> DataFrame:
