@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.operators.aggregate import exact_mean
-from fundflow.operators.joins import with_profile
 from fundflow.sources.ledger import ledger_rows
 from fundflow.sources.profiles import canonical_sign
 from fundflow.sources.tables import Tables
