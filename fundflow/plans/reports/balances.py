@@ -9,19 +9,13 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.aggregate import exact_mean
 from fundflow.sources.ledger import ledger_rows
-from fundflow.sources.profiles import canonical_sign
+from fundflow.sources.profiles import profile_group
 from fundflow.sources.tables import Tables
 
 SNAPSHOT_DAY = dt.date(2014, 3, 1)
 CUTOFF_DAY = dt.date(2014, 8, 31)
 
 
-def _profile_group(profile: DataFrame, by: str) -> DataFrame:
-    if by == "constellation":
-        return profile.select("user_id", canonical_sign("constellation").alias("constellation"))
-    return profile.select("user_id", by)
-
-
 def avg_balance_by_group(
     ledger: DataFrame,
     profile: DataFrame,
@@ -42,7 +36,7 @@ def avg_balance_by_group(
     per_user = rows.groupBy(*keys).agg(
         F.sum("balance").alias("s"), F.count("balance").alias("n")
     )
-    joined = per_user.join(_profile_group(profile, by), "user_id", "inner")
+    joined = per_user.join(profile_group(profile, by), "user_id", "inner")
     group = ["report_date", by] if per_day else [by]
     out = joined.groupBy(*group).agg(
         exact_mean(F.sum("s"), F.sum("n")).alias("average_balance")

@@ -29,3 +29,10 @@ def clean_profiles(profile: DataFrame) -> DataFrame:
         strip_blank("city").alias("city"),
         canonical_sign("constellation").alias("constellation"),
     )
+
+
+def profile_group(profile: DataFrame, by: str) -> DataFrame:
+    """``user_id`` and the grouping column ``by``; ``constellation`` is normalised, others as stored."""
+    if by == "constellation":
+        return profile.select("user_id", canonical_sign("constellation").alias("constellation"))
+    return profile.select("user_id", by)
