@@ -6,13 +6,13 @@ WITH l AS (
 ), cities AS (
     SELECT DISTINCT city FROM l WHERE d BETWEEN DATE '2014-07-01' AND DATE '2014-08-31'
 ), cal AS (
-    SELECT CAST(generate_series AS DATE) AS report_date
-    FROM generate_series(DATE '2014-07-01', DATE '2014-08-31', INTERVAL 1 DAY)
+    SELECT city, CAST(unnest(generate_series(DATE '2014-07-01', DATE '2014-08-31', INTERVAL 1 DAY)) AS DATE) AS report_date
+    FROM cities
 ), tot AS (
     SELECT city, d, SUM(total_purchase_amt) AS p, SUM(total_redeem_amt) AS r FROM l GROUP BY 1, 2
 ), s AS (
-    SELECT c.city, cal.report_date, COALESCE(tot.p, 0) AS p, COALESCE(tot.r, 0) AS r
-    FROM cities c CROSS JOIN cal LEFT JOIN tot ON tot.city = c.city AND tot.d = cal.report_date
+    SELECT cal.city, cal.report_date, COALESCE(tot.p, 0) AS p, COALESCE(tot.r, 0) AS r
+    FROM cal LEFT JOIN tot ON tot.city = cal.city AND tot.d = cal.report_date
 ), m AS (
     SELECT city, dayofweek(report_date) AS dow, CAST(SUM(p) AS DOUBLE) / COUNT(*) AS mp, CAST(SUM(r) AS DOUBLE) / COUNT(*) AS mr
     FROM s GROUP BY 1, 2

@@ -22,11 +22,11 @@ SELECT s.report_date,
        CAST(s.r AS DOUBLE) AS redeem,
        COALESCE(y.mfd_daily_yield, 0.0) AS mfd_daily_yield,
        COALESCE(o.Interest_O_N, 0.0) AS Interest_O_N,
-       COALESCE(CAST(LAG(s.p, 1) OVER w AS DOUBLE), m.mp) AS lag1_purchase,
-       COALESCE(CAST(LAG(s.p, 7) OVER w AS DOUBLE), m.mp) AS lag7_purchase,
-       COALESCE(CAST(LAG(s.r, 1) OVER w AS DOUBLE), m.mr) AS lag1_redeem,
-       COALESCE(CAST(LAG(s.r, 7) OVER w AS DOUBLE), m.mr) AS lag7_redeem
-FROM s CROSS JOIN m
+       COALESCE(CAST(LAG(s.p, 1) OVER w AS DOUBLE), (SELECT mp FROM m)) AS lag1_purchase,
+       COALESCE(CAST(LAG(s.p, 7) OVER w AS DOUBLE), (SELECT mp FROM m)) AS lag7_purchase,
+       COALESCE(CAST(LAG(s.r, 1) OVER w AS DOUBLE), (SELECT mr FROM m)) AS lag1_redeem,
+       COALESCE(CAST(LAG(s.r, 7) OVER w AS DOUBLE), (SELECT mr FROM m)) AS lag7_redeem
+FROM s
 LEFT JOIN y ON y.d = s.report_date
 LEFT JOIN o ON o.d = s.report_date
 WINDOW w AS (ORDER BY s.report_date)

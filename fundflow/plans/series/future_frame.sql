@@ -21,6 +21,13 @@ SELECT cal.report_date,
        CAST(year(cal.report_date) AS INTEGER) AS year,
        CAST(month(cal.report_date) AS INTEGER) AS month,
        CAST(dayofweek(cal.report_date) + 1 AS INTEGER) AS dayofweek,
-       y.mfd_daily_yield, s.Interest_O_N, s.Interest_1_W, s.Interest_2_W, s.Interest_1_M, s.Interest_3_M,
-       s.Interest_6_M, s.Interest_9_M, s.Interest_1_Y
-FROM cal CROSS JOIN y CROSS JOIN s
+       (SELECT mfd_daily_yield FROM y) AS mfd_daily_yield,
+       (SELECT Interest_O_N FROM s) AS Interest_O_N,
+       (SELECT Interest_1_W FROM s) AS Interest_1_W,
+       (SELECT Interest_2_W FROM s) AS Interest_2_W,
+       (SELECT Interest_1_M FROM s) AS Interest_1_M,
+       (SELECT Interest_3_M FROM s) AS Interest_3_M,
+       (SELECT Interest_6_M FROM s) AS Interest_6_M,
+       (SELECT Interest_9_M FROM s) AS Interest_9_M,
+       (SELECT Interest_1_Y FROM s) AS Interest_1_Y
+FROM cal
