@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import compact_date, compact_date_prefilter
+from fundflow.operators.evaluation import evaluate_once
 
 # The 18 ledger columns in file order; fields 4 and 8 (from 0) are the
 # purchase and redeem totals.
@@ -58,9 +59,9 @@ def ledger_rows(
     df = raw
     if start is not None or end is not None:
         df = df.where(compact_date_prefilter("report_date", start, end))
-    # The parsed date is produced by a one-row generator so that the filter
-    # below reads the stored value instead of parsing the string again.
-    df = df.select("user_id", *columns, F.inline(F.array(F.struct(compact_date("report_date").alias("report_date")))))
+    # The filter below reads the parsed date; evaluating it once keeps the
+    # optimizer from parsing the string again inside the filter.
+    df = evaluate_once(df, ["user_id", *columns], {"report_date": compact_date("report_date")})
     df = df.select("user_id", "report_date", *columns)
     cond = F.col("report_date").isNotNull()
     if start is not None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.dates import compact_date
 from fundflow.functions.text import field, is_integer_text, strip_cr
+from fundflow.operators.evaluation import evaluate_once
 from fundflow.operators.partitioning import spread
 from fundflow.sources.ledger import LEDGER_COLUMNS, LEDGER_HEADER
 
@@ -25,19 +26,6 @@ def drop_date(file_name: Column | str) -> Column:
     return F.when(stamped, compact_date(F.substring(col, -12, 8), trim=False))
 
 
-def evaluate_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
-    """``keep`` plus ``columns``, each computed once per row.
-
-    The optimizer substitutes a derived column's expression into every filter
-    and projection that reads it, so an expensive expression (such as a split
-    read by 18 field checks) would run once per use. Producing the columns
-    from a one-row ``inline`` generator stores them instead: filters above a
-    generator cannot be pushed into it, and later steps read plain values.
-    """
-    row = F.struct(*[c.alias(name) for name, c in columns.items()])
-    return df.select(*keep, F.inline(F.array(row)))
-
-
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines without a trailing carriage return, blank lines and header lines removed.
 
