@@ -134,5 +134,19 @@ def split_random_holdout(frame: DataFrame, train_share: float = TRAIN_SHARE, see
     return with_split(frame, train_share, seed).select("user_id", "report_date", "split")
 
 
+def star_join_ledger_rows(ledger: DataFrame, profile: DataFrame, fund_yield: DataFrame, shibor: DataFrame) -> DataFrame:
+    """The ledger rows of :func:`star_join_frame` (user, day and both amounts) without the joined columns.
+
+    Semi joins keep exactly the rows the frame keeps (one profile per user,
+    one rate row per day), while only the user ids of the profiles take part
+    in the user join.
+    """
+    rows = ledger_rows(ledger)
+    rows = rows.join(F.broadcast(yield_by_day(fund_yield, ()).distinct()), "report_date", "left_semi")
+    rows = rows.join(F.broadcast(shibor_by_day(shibor, ()).distinct()), "report_date", "left_semi")
+    return rows.join(profile.select("user_id"), "user_id", "left_semi")
+
+
 def split_random_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
-    return split_random_holdout(star_join_frame_job(spark, folder))
+    t = Tables(spark, folder)
+    return split_random_holdout(star_join_ledger_rows(t.user_balance, t.user_profile, t.fund_yield, t.shibor))
