@@ -176,6 +176,19 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
     )
 
 
+def distinct_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
+    """One document of each group of near-copies, the one with the smallest id, with all its columns.
+
+    Of rows that share an id one stays. Rows with a null id all stay.
+    """
+    kept = near_copies(documents, percent).where("doc_id = component_id").select("doc_id").distinct()
+    return (
+        documents.join(kept, "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"])
+        .unionByName(documents.where("doc_id IS NULL"))
+    )
+
+
 def group_near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copy groups of all documents; the document with the smallest id of each is kept."""
     return near_copies(read_table(spark, folder, "documents")).withColumn("kept", F.col("doc_id") == F.col("component_id"))

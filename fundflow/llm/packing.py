@@ -107,8 +107,13 @@ def cutting_patterns(
     need = counts[lengths].astype(float)
     columns = [np.array(p) for p in _first_patterns(counts, size)]
     counted = lambda pattern: np.bincount(row[pattern], minlength=len(lengths)).astype(float)
-    inverse = np.linalg.inv(np.array([counted(c) for c in columns]).T)
-    uses = inverse @ need
+    inverse = np.diag([1 / np.count_nonzero(c == n) for c, n in zip(columns, lengths)])
+    for k, (_, *others) in enumerate(columns):
+        if others and others[0] != lengths[k]:
+            inverse[row[others[0]], k] = -inverse[row[others[0]], row[others[0]]]
+    # Sums of products by einsum: threads of a linear-algebra library can hang in a Spark driver.
+    times_vector = lambda vector: np.einsum("ij,j->i", inverse, vector)
+    uses = times_vector(need)
     for _ in range(rounds):
         prices = np.full(size + 1, -np.inf)
         prices[lengths] = inverse.sum(axis=0)
@@ -121,7 +126,7 @@ def cutting_patterns(
         while fill > 0:
             new.append(last[fill])
             fill -= last[fill]
-        direction = inverse @ counted(new)
+        direction = times_vector(counted(new))
         rising = direction > 1e-9
         steps = np.where(rising, uses / np.where(rising, direction, 1), np.inf)
         out = int(steps.argmin())
