@@ -7,9 +7,10 @@ of each value make up a signature of four numbers. Classes that share a band
 key are candidates; the share of equal bit pairs, corrected for pairs that are
 equal by chance, estimates their similarity; and the full sets confirm it.
 
-A band key can be shared by very many classes. They are first compared with
-only two of them, which connects most of a group of copies. What is still
-apart is then compared with each other, and only likely pairs leave the join.
+A band key can be shared by very many classes. In three rounds, each is compared
+with only two others of its band, which connects nearly all of a group of
+copies. What is still apart is then compared with each other; that join tests
+the full sets itself, so only links leave it.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ HASHES, BANDS = 128, 32
 CHANCE, LOW_BITS = 0.25, 0x5555555555555555
 #: The estimate may fall this far below the limit: five standard errors.
 SLACK = 0.23
+#: Bits of ids that are flipped to choose whom to compare with, per round.
+FLIPS = (0, 0x5A5A5A5A5A5A5A5A, 0x3C3C96963C3C9696)
 #: Bytes of text that are hashed at a time.
 BLOCK = 1 << 22
 _RANDOM = mixed(np.arange(1, 2 * HASHES + 1, dtype=np.uint64)).astype(np.uint32)
@@ -97,18 +100,45 @@ def estimated_similarity(one: str, other: str) -> Column:
     return (1 - different / HASHES - CHANCE) / (1 - CHANCE)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough."""
-    one, other = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("a", "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
+def _similar(one: str, other: str, percent: int) -> Column:
+    """Whether two columns of full sets are similar enough."""
+    shared = F.size(F.array_intersect(one, other))
+    return 100 * shared >= percent * (F.size(one) + F.size(other) - shared)
+
+
+def _apart(banded: DataFrame, labels: DataFrame) -> DataFrame:
+    """``band``, ``id`` and ``label`` of the bands that hold several labels."""
+    labelled = banded.join(labels, "id")
+    split = labelled.groupBy("band").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first != last")
+    return stored(labelled.join(split.select("band"), "band"))
+
+
+def _with_two_others(apart: DataFrame, flip: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of every id with two of its band, if their labels differ.
+
+    The two have the smallest and largest id after some bits are flipped, so
+    other flips choose others, and most bands of a group choose the same.
+    """
+    flipped = F.col("id").bitwiseXOR(F.lit(flip))
+    ends = apart.groupBy("band").agg(F.min(flipped).alias("low"), F.max(flipped).alias("high"))
+    labels = apart.select(F.col("id").alias("other"), F.col("label").alias("of_other")).distinct()
     return (
-        pairs.join(one, "a")
-        .join(other, "b")
-        .where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared))
-        .select("a", "b")
+        apart.join(ends, "band")
+        .select("id", "label", F.explode(F.array(*[F.col(c).bitwiseXOR(F.lit(flip)) for c in ("low", "high")])).alias("other"))
+        .distinct()
+        .join(labels, "other")
+        .where("label != of_other")
+        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        .distinct()
     )
 
 
+def _labelled(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The smallest id that each class is linked with."""
+    joined = classes.select("id").join(components(links), F.col("id") == F.col("node"), "left")
+    return joined.select("id", F.coalesce("label", "id").alias("label"))
+
+
 def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
     """The group of near-copies that each document belongs to.
 
@@ -132,45 +162,41 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
     )
     banded = classes.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
-    met = stored(banded.join(shared, "band"))
-    involved = met.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(documents.select("doc_id", "text").join(involved, "doc_id").mapInArrow(_sets, "id bigint, shingles array<bigint>"))
-    signatures = classes.select("id", "signature")
-    pairs = (
-        met.select(F.col("id").alias("b"), F.explode(F.array("low", "high")).alias("a"))
-        .where("a != b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(signatures.toDF("a", "of_a"), "a")
-        .join(signatures.toDF("b", "of_b"), "b")
-        .where(estimated_similarity("of_a", "of_b") >= least)
-        .select("a", "b")
-    )
-    links = stored(_confirmed(pairs, sets, percent))
-    labels = components(links)
-    apart = (
-        met.select("band", "id")
-        .join(labels.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("label", F.coalesce("label", "id"))
-    )
-    split = apart.groupBy("band").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first != last")
-    rest = stored(apart.join(split.select("band"), "band").join(signatures, "id"))
-    other = rest.toDF(*[f"{c}_2" for c in rest.columns])
-    more = (
-        rest.join(
-            other,
-            (F.col("band") == F.col("band_2"))
-            & (F.col("label") < F.col("label_2"))
-            & (estimated_similarity("signature", "signature_2") >= least),
+    labels = classes.select("id", F.col("id").alias("label"))
+    sets = links = None
+    for flip in FLIPS:
+        apart = _apart(banded, labels)
+        if sets is None:
+            met = apart.select(F.col("id").alias("doc_id")).distinct()
+            sets = stored(documents.select("doc_id", "text").join(met, "doc_id").mapInArrow(_sets, "id bigint, shingles array<bigint>"))
+            sketched = classes.select("id", "signature", "bands").join(sets, "id")
+        found = stored(
+            _with_two_others(apart, flip)
+            .join(classes.select(F.col("id").alias("a"), F.col("signature").alias("of_a")), "a")
+            .join(classes.select(F.col("id").alias("b"), F.col("signature").alias("of_b")), "b")
+            .where(estimated_similarity("of_a", "of_b") >= least)
+            .select("a", "b")
+            .join(sets.toDF("a", "set_a"), "a")
+            .join(sets.toDF("b", "set_b"), "b")
+            .where(_similar("set_a", "set_b", percent))
+            .select("a", "b")
         )
-        .select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
-    labels = components(links.unionByName(_confirmed(more, sets, percent)))
-    grouped = classes.select(*same, "id").join(labels, F.col("id") == F.col("node"), "left")
-    of_class = grouped.select(*same, F.coalesce("label", "id").alias("label"))
+        links = found if links is None else links.unionByName(found)
+        labels = _labelled(classes, links)
+    earlier = F.slice("bands", F.lit(1), F.array_position("bands", F.col("band")).cast("int") - 1)
+    rest = stored(_apart(banded, labels).join(sketched, "id").withColumn("earlier", earlier))
+    other = rest.toDF(*[f"{c}_2" for c in rest.columns])
+    more = rest.join(
+        other,
+        (F.col("band") == F.col("band_2"))
+        & (F.col("label") < F.col("label_2"))
+        & (estimated_similarity("signature", "signature_2") >= least)
+        # Two classes are compared in the first band that they share.
+        & ~F.arrays_overlap("earlier", "earlier_2")
+        & _similar("shingles", "shingles_2", percent),
+    ).select(F.col("id").alias("a"), F.col("id_2").alias("b"))
+    labels = _labelled(classes, links.unionByName(stored(more)))
+    of_class = classes.select(*same, "id").join(labels, "id").drop("id")
     return sketches.select("doc_id", *same).join(of_class, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id")).alias("component_id")
     )
