@@ -14,7 +14,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_cr(c: Column | str) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def field(fields: Column | str, i: int) -> Column:

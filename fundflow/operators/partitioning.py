@@ -5,31 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer.
-
-    A few large, unsplittable inputs (one Parquet row group, a gzip drop file)
-    arrive as fewer partitions than there are cores, and CPU-heavy steps such
-    as text parsing or model training would then run in a handful of tasks.
-    The default minimum is the session's default parallelism. When the input
-    already has enough partitions (the normal case for a large table) the
-    frame is returned unchanged, so no shuffle is added. Streaming frames are
-    returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) cannot report planned
-        # partitions; leave the frame to adaptive execution.
-        return df
-    if current >= target:
-        return df
-    return df.repartition(target)
-
-
 def pin(df: DataFrame) -> DataFrame:
     """Compute a small frame once and reuse it for the rest of the job.
 

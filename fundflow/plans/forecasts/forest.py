@@ -21,7 +21,6 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.operators.partitioning import spread
 from fundflow.plans.series.daily import CUTOFF, HORIZON_END, HORIZON_START, future_frame
 from fundflow.plans.series.frames import star_join_frame, with_split
 from fundflow.sources.ledger import PURCHASE, REDEEM, ledger_rows
@@ -128,7 +127,7 @@ class cached:
     """Context manager: the frame spread over the cluster and persisted, released on exit."""
 
     def __init__(self, frame: DataFrame):
-        self.frame = spread(frame).persist()
+        self.frame = frame.persist()
 
     def __enter__(self) -> DataFrame:
         return self.frame

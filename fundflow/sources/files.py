@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundflow.sources.tables import SCHEMAS, Tables
 
@@ -18,17 +19,24 @@ from fundflow.sources.tables import SCHEMAS, Tables
 def read_csv_table(spark: SparkSession, path: str, name: str | None = None, infer: bool = False) -> DataFrame:
     """Read header CSV files of one table.
 
-    For a known table ``name`` the declared schema is applied by position, so
-    ``report_date`` and ``mfd_date`` stay ``yyyyMMdd`` text and amounts are
-    BIGINT; a field that does not parse becomes null and the row is kept, so
-    the jobs' own validation decides. A header repeated inside a file reads
-    as a row with an invalid date, which the jobs leave out. With ``infer``
-    (or an unknown table) Spark infers the types instead, which costs a pass.
+    For a known table ``name`` the columns are found by their names in the
+    header, in any order, and get their declared types: ``report_date`` and
+    ``mfd_date`` stay ``yyyyMMdd`` text and amounts are BIGINT. A column that
+    the header lacks is null, and so is a field that does not parse; the row
+    is kept, so the jobs' own validation decides. A header repeated inside a
+    file reads as a row with an invalid date, which the jobs leave out. With
+    ``infer`` (or an unknown table) Spark infers the types instead, which
+    costs a pass; dates stay text.
     """
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
     if name in SCHEMAS and not infer:
-        return reader.schema(SCHEMAS[name]).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+        text = reader.csv(path)
+        declared = T._parse_datatype_string(SCHEMAS[name])
+        return text.select(
+            *[(F.col(f.name) if f.name in text.columns else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in declared]
+        )
+    found = reader.option("inferSchema", True).csv(path)
+    return found.withColumns({c: F.col(c).cast("string") for c in ("report_date", "mfd_date") if c in found.columns})
 
 
 def read_drop_files(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fundflow.functions.dates import compact_date
 from fundflow.functions.text import field, is_integer_text, strip_cr
 from fundflow.operators.evaluation import evaluate_once
-from fundflow.operators.partitioning import spread
 from fundflow.sources.ledger import LEDGER_COLUMNS, LEDGER_HEADER
 
 
@@ -33,7 +32,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
     on commas, empty fields kept).
     """
     text = F.col("text")
-    cleaned = evaluate_once(spread(lines), ["file_name", "line_no"], {"text": strip_cr("line")})
+    cleaned = evaluate_once(lines, ["file_name", "line_no"], {"text": strip_cr("line")})
     kept = cleaned.where((F.trim(text) != F.lit("")) & (text != F.lit(LEDGER_HEADER)))
     return evaluate_once(kept, ["file_name", "line_no", "text"], {"fields": F.split(text, ",", -1)})
 
@@ -49,9 +48,9 @@ def _amount(c: Column) -> Column:
 
 INT = "[+-]?[0-9]+"
 # A line whose fields 4 and 8 are empty or integers and whose field 1 has 8 digits.
-FLOW_LINE = rf"^[^,]*,[0-9]{{8}},[^,]*,[^,]*,(?:{INT})?,[^,]*,[^,]*,[^,]*,(?:{INT})?(?:,.*)?$"
+FLOW_LINE = rf"(?s)^[^,]*,[0-9]{{8}},[^,]*,[^,]*,(?:{INT})?,[^,]*,[^,]*,[^,]*,(?:{INT})?(?:,.*)?\z"
 # A line with 18 or more fields: fields 0 and 2-17 empty or integers, field 1 of 8 digits.
-LEDGER_LINE = rf"^(?:{INT})?,[0-9]{{8}}(?:,(?:{INT})?){{16}}(?:,.*)?$"
+LEDGER_LINE = rf"(?s)^(?:{INT})?,[0-9]{{8}}(?:,(?:{INT})?){{16}}(?:,.*)?\z"
 
 
 def classify_flow_lines(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def strip_blank(c: Column | str) -> Column:
 def canonical_sign(c: Column | str) -> Column:
     """A star sign with white space stripped, first letter upper case, rest lower case."""
     s = strip_blank(c)
-    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substr(s, F.lit(2))))
 
 
 def clean_profiles(profile: DataFrame) -> DataFrame:

@@ -41,25 +41,42 @@ def read_drops(spark: SparkSession, landing: str, max_files_per_trigger: int | N
     return reader.parquet(landing)
 
 
-def _per_batch_writer(table: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    run = uuid.uuid4().hex
+COMMITS, SNAPSHOTS = "_commits", "_snapshots"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def _commit(spark: SparkSession, table: str, batch_id: int, run: str) -> None:
+    """Record that a run has written a batch completely. Only recorded runs are ever read."""
+    row = spark.createDataFrame([(batch_id, run)], "batch_id bigint, run string")
+    row.coalesce(1).write.mode("append").parquet(f"{table}/{COMMITS}")
+
+
+def _committed(spark: SparkSession, table: str) -> DataFrame:
+    """One complete run per batch: ``batch_id`` and ``run``, empty before the first."""
+    path, schema = f"{table}/{COMMITS}", "batch_id bigint, run string"
+    rows = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    return rows.groupBy("batch_id").agg(F.min("run").alias("run"))
+
 
+def _per_batch_writer(table: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
+        run = f"r{uuid.uuid4().hex}"
         reduce(batch).write.mode("errorifexists").parquet(f"{table}/batch_id={batch_id}/run={run}")
+        _commit(batch.sparkSession, table, batch_id, run)
 
     return write
 
 
-SNAPSHOTS = "_snapshots"
-
-
 def read_batches(spark: SparkSession, table: str, after: int = -1, upto: int | None = None) -> DataFrame:
-    """Rows written by the per-batch writer for batches in ``(after, upto]``, first run of each batch only."""
-    written = spark.read.parquet(table).where(F.col("batch_id") > after)
+    """Rows of the batches in ``(after, upto]``, from one complete run of each."""
+    runs = _committed(spark, table).where(F.col("batch_id") > after)
     if upto is not None:
-        written = written.where(F.col("batch_id") <= upto)
-    first = written.groupBy("batch_id").agg(F.min("run").alias("run"))
-    return written.join(first, ["batch_id", "run"], "left_semi").drop("batch_id", "run")
+        runs = runs.where(F.col("batch_id") <= upto)
+    return spark.read.parquet(table).join(runs, ["batch_id", "run"], "left_semi").drop("batch_id", "run")
 
 
 def _sum_by(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -68,22 +85,21 @@ def _sum_by(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot (first run) and the last batch it covers, or ``(None, -1)``."""
+    """The newest complete snapshot and the last batch it covers, or ``(None, -1)``."""
     path = f"{table}/{SNAPSHOTS}"
-    try:
-        snaps = spark.read.parquet(path)
-    except Exception:
+    latest = _committed(spark, path).sort(F.desc("batch_id")).first()
+    if latest is None:
         return None, -1
-    through = snaps.agg(F.max("through")).first()[0]
-    if through is None:
-        return None, -1
-    latest = snaps.where(F.col("through") == through)
-    run = latest.agg(F.min("run")).first()[0]
-    return latest.where(F.col("run") == run).drop("through", "run"), int(through)
+    return spark.read.parquet(f"{path}/through={latest.batch_id}/run={latest.run}"), latest.batch_id
+
 
+def additive_totals(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
+    """Current totals of an additive stream output: the latest snapshot plus the batches after it.
 
-def additive_totals(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """Current totals of an additive stream output: the latest snapshot plus the batches after it."""
+    Before the first complete batch, the result is an empty table with ``schema``.
+    """
+    if _committed(spark, table).isEmpty():
+        return spark.createDataFrame([], schema)
     snapshot, through = _latest_snapshot(spark, table)
     rows = read_batches(spark, table, after=through)
     if snapshot is not None:
@@ -92,21 +108,22 @@ def additive_totals(spark: SparkSession, table: str, keys: list[str]) -> DataFra
 
 
 def compact(spark: SparkSession, table: str, keys: list[str]) -> int:
-    """Write a snapshot of the totals through the newest written batch; returns that batch id.
+    """Write a snapshot of the totals through the newest complete batch; returns that batch id, -1 for none.
 
     Readers then combine the snapshot with later batches only, so reading
     stays cheap however long the stream runs. Nothing is rewritten or
     removed: a snapshot goes to a new ``through=N/run=R`` folder.
     """
     snapshot, through = _latest_snapshot(spark, table)
-    top = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    top = _committed(spark, table).agg(F.max("batch_id")).first()[0]
     if top is None or top <= through:
         return through
     rows = read_batches(spark, table, after=through, upto=top)
     if snapshot is not None:
         rows = snapshot.unionByName(rows)
-    out = f"{table}/{SNAPSHOTS}/through={top}/run={uuid.uuid4().hex}"
-    _sum_by(rows, keys).write.mode("errorifexists").parquet(out)
+    run = f"r{uuid.uuid4().hex}"
+    _sum_by(rows, keys).write.mode("errorifexists").parquet(f"{table}/{SNAPSHOTS}/through={top}/run={run}")
+    _commit(spark, f"{table}/{SNAPSHOTS}", top, run)
     return int(top)
 
 
@@ -141,7 +158,7 @@ def start_daily_flow(
 
 def daily_flow_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current daily totals of :func:`start_daily_flow`."""
-    return additive_totals(spark, table, ["report_date"])
+    return additive_totals(spark, table, ["report_date"], "report_date date, purchase bigint, redeem bigint")
 
 
 def start_city_daily_flow(
@@ -174,7 +191,7 @@ def start_city_daily_flow(
 
 def city_daily_flow_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current per-city daily totals of :func:`start_city_daily_flow`."""
-    return additive_totals(spark, table, ["city", "report_date"])
+    return additive_totals(spark, table, ["city", "report_date"], "city string, report_date date, purchase bigint, redeem bigint")
 
 
 def _active_day_mask(
@@ -248,7 +265,7 @@ def start_active_users(
 
 def active_users_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current monthly active-user counts of :func:`start_active_users`."""
-    totals = additive_totals(spark, table, ["month"])
+    totals = additive_totals(spark, table, ["month"], "month date, delta bigint")
     return totals.select("month", F.col("delta").cast("bigint").alias("active_users"))
 
 

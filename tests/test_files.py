@@ -10,6 +10,7 @@ from fundflow.plans.drops import lines as drop_jobs
 from fundflow.plans.reports import flows
 from fundflow.sources.files import read_csv_table, read_drop_files, sql_over_tables
 from fundflow.sources.ledger import LEDGER_HEADER
+from fundflow.sources.lines import classify_flow_lines, data_lines
 from fundflow.sources.tables import Tables
 
 
@@ -71,3 +72,30 @@ def test_csv_directory_round_trip(spark, sf001):
     write_csv(monthly, out)
     back = spark.read.option("header", True).schema("month date, purchase long, redeem long").csv(out)
     assert sorted(back.collect()) == sorted(monthly.collect())
+
+
+def test_columns_are_found_by_name(spark, odd):
+    raw = Tables(spark, odd).user_balance
+    out = os.path.join(tempfile.mkdtemp(prefix="fundflow-csv-"), "ledger")
+    raw.select(*reversed(raw.columns)).write.option("header", True).csv(out)
+    again = read_csv_table(spark, out, "user_balance")
+    assert again.schema == raw.schema
+    assert sorted(flows.daily_flow(again).collect()) == sorted(flows.daily_flow(raw).collect())
+
+
+def test_inferred_dates_stay_text(spark):
+    # Made-up CSV for this test: every date is a number.
+    folder = tempfile.mkdtemp(prefix="fundflow-csvi-")
+    with open(os.path.join(folder, "part.csv"), "w") as f:
+        f.write("user_id,report_date,total_purchase_amt,total_redeem_amt\n1,20140801,5,7\n")
+    (row,) = flows.daily_flow(read_csv_table(spark, folder, infer=True)).collect()
+    assert tuple(row) == (dt.date(2014, 8, 1), 5, 7)
+
+
+def test_odd_line_ends_in_a_comment(spark):
+    # Made-up drop lines for this test: characters in the comment that some patterns take for line ends.
+    data = "1,20140801,5,0,7,7,0,0,2,2,0,0,0,0,,,,"
+    lines = [f"{data},#a{c}b" for c in ("\r", "\u0085", "\u2028")] + [f"{data},#c\r\r"]
+    df = spark.createDataFrame([("f/user_balance_20140802.csv", i, x) for i, x in enumerate(lines)], "file_name string, line_no bigint, line string")
+    assert classify_flow_lines(df).where("reject_reason IS NULL").count() == 4
+    assert {r.text[-2:] for r in data_lines(df).where("line_no = 3").collect()} == {"c\r"}

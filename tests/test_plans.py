@@ -7,7 +7,6 @@ import glob
 import os
 import tempfile
 
-from fundflow.operators.partitioning import spread
 from fundflow.plans.drops import lines
 from fundflow.plans.forecasts import linear
 from fundflow.plans.reports import activity, flows, ranking
@@ -52,13 +51,6 @@ def test_raw_line_is_split_once(spark, sf001):
     assert text.count("split(") == 1
 
 
-def test_spread_only_when_needed(spark):
-    few = spark.range(100).coalesce(1)
-    assert spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism + 3)
-    assert spread(many) is many
-
-
 def test_published_forecast_is_one_truncated_csv(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="fundflow-forecast-"), "forecast")
     fc = linear.forecast_linear_job(spark, sf001)

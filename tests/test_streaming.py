@@ -105,3 +105,20 @@ def test_ingest_stream_has_each_line_once(spark, waves):
     assert got.count() == got.select("file_name", "line_no").distinct().count() == batch.ingest_balance_lines(df).count()
     rejected = spark.read.parquet(table).where("status = 'rejected'")
     assert rejected.count() > 0
+
+
+def test_half_written_batch_is_not_read(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="fundflow-half-"), "table")
+    assert drops.daily_flow_totals(spark, table).count() == 0
+    day = spark.sql("SELECT DATE'2014-08-01' AS report_date, 5L AS purchase, 7L AS redeem")
+    write = drops._per_batch_writer(table, lambda b: b)
+    # A run that ended before its commit, with the smallest name; then the whole batch again.
+    day.where("false").write.parquet(f"{table}/batch_id=0/run=r0")
+    assert drops.compact(spark, table, ["report_date"]) == -1
+    write(day, 0)
+    assert [tuple(r)[1:] for r in drops.daily_flow_totals(spark, table).collect()] == [(5, 7)]
+    # A batch in the middle of its write is in no snapshot, and counts once it is complete.
+    day.write.parquet(f"{table}/batch_id=1/run=r0")
+    assert drops.compact(spark, table, ["report_date"]) == 0
+    write(day, 1)
+    assert [tuple(r)[1:] for r in drops.daily_flow_totals(spark, table).collect()] == [(10, 14)]
