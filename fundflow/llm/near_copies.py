@@ -7,10 +7,11 @@ of each value make up a signature of four numbers. Classes that share a band
 key are candidates; the share of equal bit pairs, corrected for pairs that are
 equal by chance, estimates their similarity; and the full sets confirm it.
 
-A band key can be shared by very many classes. In three rounds, each is compared
-with only two others of its band, which connects nearly all of a group of
-copies. What is still apart is then compared with each other; that join tests
-the full sets itself, so only links leave it.
+A band key can be shared by very many classes. In up to three rounds, each is
+compared with only two others of its band, which connects nearly all of a group
+of copies; later rounds read only the bands that are not yet one group. What is
+still apart is then compared with each other; that join tests the full sets
+itself, so only links leave it.
 """
 
 from __future__ import annotations
@@ -106,15 +107,14 @@ def _similar(one: str, other: str, percent: int) -> Column:
     return 100 * shared >= percent * (F.size(one) + F.size(other) - shared)
 
 
-def _apart(banded: DataFrame, labels: DataFrame) -> DataFrame:
-    """``band``, ``id`` and ``label`` of the bands that hold several labels."""
-    labelled = banded.join(labels, "id")
-    split = labelled.groupBy("band").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first != last")
-    return stored(labelled.join(split.select("band"), "band"))
+def _apart(banded: DataFrame) -> DataFrame:
+    """The rows ``band``, ``id``, ``label`` of the bands that hold several labels."""
+    split = banded.groupBy("band").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first != last")
+    return stored(banded.join(split.select("band"), "band").select("band", "id", "label"))
 
 
 def _with_two_others(apart: DataFrame, flip: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of every id with two of its band, if their labels differ.
+    """Pairs ``a``, ``b`` of every id with two of its band, if their labels, ``one`` and ``two``, differ.
 
     The two have the smallest and largest id after some bits are flipped, so
     other flips choose others, and most bands of a group choose the same.
@@ -128,15 +128,20 @@ def _with_two_others(apart: DataFrame, flip: int) -> DataFrame:
         .distinct()
         .join(labels, "other")
         .where("label != of_other")
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        .select(
+            F.least("id", "other").alias("a"),
+            F.greatest("id", "other").alias("b"),
+            F.least("label", "of_other").alias("one"),
+            F.greatest("label", "of_other").alias("two"),
+        )
         .distinct()
     )
 
 
-def _labelled(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """The smallest id that each class is linked with."""
-    joined = classes.select("id").join(components(links), F.col("id") == F.col("node"), "left")
-    return joined.select("id", F.coalesce("label", "id").alias("label"))
+def _merged(rows: DataFrame, merge: DataFrame) -> DataFrame:
+    """``rows`` with each ``label`` replaced by the smallest one that it is linked with."""
+    joined = rows.join(merge.toDF("node", "smallest"), F.col("label") == F.col("node"), "left")
+    return joined.withColumn("label", F.coalesce("smallest", "label")).select(*rows.columns)
 
 
 def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -161,41 +166,44 @@ def near_copies(documents: DataFrame, percent: int = 75) -> DataFrame:
         .groupBy(*same)
         .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
     )
-    banded = classes.select("id", F.explode("bands").alias("band"))
     labels = classes.select("id", F.col("id").alias("label"))
-    sets = links = None
+    apart = _apart(classes.select("id", F.col("id").alias("label"), F.explode("bands").alias("band")))
+    met = apart.select(F.col("id").alias("doc_id")).distinct()
+    sets = stored(documents.select("doc_id", "text").join(met, "doc_id").mapInArrow(_sets, "id bigint, shingles array<bigint>"))
+    merges = []
     for flip in FLIPS:
-        apart = _apart(banded, labels)
-        if sets is None:
-            met = apart.select(F.col("id").alias("doc_id")).distinct()
-            sets = stored(documents.select("doc_id", "text").join(met, "doc_id").mapInArrow(_sets, "id bigint, shingles array<bigint>"))
-            sketched = classes.select("id", "signature", "bands").join(sets, "id")
         found = stored(
             _with_two_others(apart, flip)
             .join(classes.select(F.col("id").alias("a"), F.col("signature").alias("of_a")), "a")
             .join(classes.select(F.col("id").alias("b"), F.col("signature").alias("of_b")), "b")
             .where(estimated_similarity("of_a", "of_b") >= least)
-            .select("a", "b")
+            .select("a", "b", "one", "two")
             .join(sets.toDF("a", "set_a"), "a")
             .join(sets.toDF("b", "set_b"), "b")
             .where(_similar("set_a", "set_b", percent))
-            .select("a", "b")
+            .select(F.col("one").alias("a"), F.col("two").alias("b"))
         )
-        links = found if links is None else links.unionByName(found)
-        labels = _labelled(classes, links)
+        if found.isEmpty():
+            break
+        merges.append(components(found))
+        apart = _apart(_merged(apart, merges[-1]))
     earlier = F.slice("bands", F.lit(1), F.array_position("bands", F.col("band")).cast("int") - 1)
-    rest = stored(_apart(banded, labels).join(sketched, "id").withColumn("earlier", earlier))
+    sketched = classes.select("id", "signature", "bands").join(sets, "id")
+    rest = apart.join(sketched, "id").withColumn("earlier", earlier).drop("bands")
     other = rest.toDF(*[f"{c}_2" for c in rest.columns])
-    more = rest.join(
-        other,
-        (F.col("band") == F.col("band_2"))
-        & (F.col("label") < F.col("label_2"))
-        & (estimated_similarity("signature", "signature_2") >= least)
-        # Two classes are compared in the first band that they share.
-        & ~F.arrays_overlap("earlier", "earlier_2")
-        & _similar("shingles", "shingles_2", percent),
-    ).select(F.col("id").alias("a"), F.col("id_2").alias("b"))
-    labels = _labelled(classes, links.unionByName(stored(more)))
+    more = stored(
+        rest.join(
+            other,
+            (F.col("band") == F.col("band_2"))
+            & (F.col("label") < F.col("label_2"))
+            & (estimated_similarity("signature", "signature_2") >= least)
+            # Two classes are compared in the first band that they share.
+            & ~F.arrays_overlap("earlier", "earlier_2")
+            & _similar("shingles", "shingles_2", percent),
+        ).select(F.col("label").alias("a"), F.col("label_2").alias("b"))
+    )
+    for merge in [*merges, components(more)]:
+        labels = _merged(labels, merge)
     of_class = classes.select(*same, "id").join(labels, "id").drop("id")
     return sketches.select("doc_id", *same).join(of_class, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id")).alias("component_id")
