@@ -1,7 +1,10 @@
 """Regression forests on the row-level frame: one row per ledger row with the
 user's profile, calendar parts, the fund's yield and the interbank rates.
 
-The forest predicts a user-day purchase amount. A daily total for a future
+The forest predicts a user-day amount. Rows with equal features are one
+training row with their mean label and their number as its weight, so every
+row counts while the frame of the profile forests is bounded by categories
+times days. A daily total for a future
 day is the sum, over users, of the prediction for the user's profile and
 that day, weighted by how many ledger rows the user posts per day. Because a
 prediction depends only on the profile values and the day, distinct profile
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from fundflow.plans.series.daily import CUTOFF, HORIZON_END, HORIZON_START, future_frame
 from fundflow.plans.series.frames import star_join_frame, with_split
 from fundflow.sources.ledger import PURCHASE, REDEEM, ledger_rows
+from fundflow.sources.profiles import clean_profiles
 from fundflow.sources.rates import TENORS
 from fundflow.sources.tables import Tables
 
@@ -40,10 +44,10 @@ class ForestSpec:
     """Which columns feed the forest and how categories are encoded.
 
     ``encode="index"`` numbers each category (one feature per column, split
-    as a categorical); ``encode="onehot"`` adds one-hot vectors with the last
-    category as the baseline. ``skip_incomplete`` drops rows with a missing
-    feature; otherwise missing rates count as 0 and missing categories form
-    their own category.
+    as a categorical); ``encode="onehot"`` adds one-hot vectors, all zeros for
+    a missing category. ``skip_incomplete`` leaves rows with a missing feature
+    out of the training; otherwise missing rates count as 0 and missing
+    categories form their own category. Forecasts cover all users either way.
     """
 
     categories: tuple[str, ...]
@@ -58,25 +62,45 @@ class ForestSpec:
 
 INDEX_SPEC = ForestSpec(("sex", "city", "constellation"), (*CALENDAR, *RATES))
 ONEHOT_SPEC = ForestSpec(("sex", "constellation"), (*CALENDAR, *RATES), encode="onehot", skip_incomplete=True)
+REDEEM_SPEC = ForestSpec(INDEX_SPEC.categories, INDEX_SPEC.numeric, label=REDEEM)
 HOLDOUT_SPEC = ForestSpec((), (REDEEM, *RATES))
 
 
+def rates_filled(frame: DataFrame, spec: ForestSpec) -> DataFrame:
+    """``frame`` with 0 for missing rates."""
+    return frame.na.fill(0.0, subset=[c for c in spec.numeric if c in RATES])
+
+
 def prepare(frame: DataFrame, spec: ForestSpec) -> DataFrame:
-    """Rows usable for the spec: label present, and complete or with rates filled."""
-    out = frame.where(F.col(spec.label).isNotNull()) if spec.label in frame.columns else frame
+    """Rows usable for training: label present, and complete or with rates filled."""
+    out = frame.where(F.col(spec.label).isNotNull())
     if spec.skip_incomplete:
         return out.na.drop(subset=[*spec.categories, *spec.numeric])
-    return out.na.fill(0.0, subset=[c for c in spec.numeric if c in RATES])
+    return rates_filled(out, spec)
 
 
-def model_frame(frame: DataFrame, spec: ForestSpec, extra: Sequence[str] = ()) -> DataFrame:
-    """The usable rows of ``frame`` with only the label, the features and ``extra``."""
-    return prepare(frame, spec).select(spec.label, *spec.categories, *spec.numeric, *extra)
+def grouped(frame: DataFrame, spec: ForestSpec, extra: Sequence[str] = ()) -> DataFrame:
+    """The usable rows of ``frame``, those with equal features and ``extra`` as one.
+
+    The label column holds their mean; ``rows``, ``total`` and ``squares`` are
+    their number and the sums of the label and of its square. A forest draws
+    its samples by partition and row, so both are fixed: the result depends on
+    ``spark.sql.shuffle.partitions``, but not on cores or input files.
+    """
+    keys = [*spec.categories, *spec.numeric, *extra]
+    label = F.col(spec.label)
+    sums = prepare(frame, spec).groupBy(*keys).agg(
+        F.count("*").alias("rows"), F.sum(label).alias("total"), F.sum(label.cast("double") * label).alias("squares")
+    )
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = sums.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return placed.withColumn(spec.label, F.col("total").cast("double") / F.col("rows"))
 
 
-def fit_forest(train: DataFrame, spec: ForestSpec, seed: int = SEED) -> PipelineModel:
+def fit_forest(train: DataFrame, spec: ForestSpec, seed: int = SEED, weight: str | None = None) -> PipelineModel:
     """Fit category encoders, assembler and a regression forest as one pipeline.
 
+    ``weight`` names the column that says how many rows each row stands for.
     The encoders and the forest read the training frame several times, so
     callers pass a persisted frame (see :func:`cached`). ``maxBins`` is raised
     to the largest category count when a column has more categories than the
@@ -88,12 +112,11 @@ def fit_forest(train: DataFrame, spec: ForestSpec, seed: int = SEED) -> Pipeline
     inputs: list[str] = []
     max_bins = 32
     if spec.categories:
-        invalid = "skip" if spec.skip_incomplete else "keep"
         indexer = StringIndexer(
             inputCols=list(spec.categories),
             outputCols=[f"{c}_idx" for c in spec.categories],
-            handleInvalid=invalid,
-            stringOrderType="frequencyDesc",
+            handleInvalid="keep",
+            stringOrderType="alphabetAsc",
         ).fit(train)
         max_bins = max(max_bins, *[len(labels) + 1 for labels in indexer.labelsArray])
         stages.append(indexer)
@@ -110,21 +133,20 @@ def fit_forest(train: DataFrame, spec: ForestSpec, seed: int = SEED) -> Pipeline
             inputs += [f"{c}_idx" for c in spec.categories]
     inputs += list(spec.numeric)
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="skip"))
-    stages.append(
-        RandomForestRegressor(
-            featuresCol="features",
-            labelCol=spec.label,
-            numTrees=NUM_TREES,
-            maxDepth=MAX_DEPTH,
-            maxBins=max_bins,
-            seed=seed,
-        )
+    forest = RandomForestRegressor(
+        featuresCol="features",
+        labelCol=spec.label,
+        numTrees=NUM_TREES,
+        maxDepth=MAX_DEPTH,
+        maxBins=max_bins,
+        seed=seed,
     )
+    stages.append(forest.setWeightCol(weight) if weight else forest)
     return Pipeline(stages=stages).fit(train)
 
 
 class cached:
-    """Context manager: the frame spread over the cluster and persisted, released on exit."""
+    """Context manager: the frame persisted, released on exit."""
 
     def __init__(self, frame: DataFrame):
         self.frame = frame.persist()
@@ -136,17 +158,18 @@ class cached:
         self.frame.unpersist()
 
 
-def rmse(model: PipelineModel, frame: DataFrame, label: str, split: str) -> DataFrame:
-    """One row: ``split``, the number of scored rows and the root mean squared error."""
-    scored = model.transform(frame)
-    err = F.col(label) - F.col("prediction")
-    return scored.agg(F.count("*").alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse")).select(
-        F.lit(split).alias("split"), "rows", "rmse"
-    )
+def rmse(model: PipelineModel, groups: DataFrame, split: str) -> DataFrame:
+    """One row: ``split``, the number of rows behind ``groups`` and their root mean squared error."""
+    p = F.col("prediction")
+    # The squared errors of a group's rows add up to this.
+    squared = F.col("squares") - 2 * p * F.col("total") + F.col("rows") * p * p
+    sums = model.transform(groups).agg(F.sum("rows").alias("rows"), F.sum(squared).alias("squared"))
+    return sums.select(F.lit(split).alias("split"), "rows", F.sqrt(F.greatest("squared", F.lit(0.0)) / F.col("rows")).alias("rmse"))
 
 
 def training_frame(tables: Tables, cutoff: dt.date = CUTOFF) -> DataFrame:
-    frame = star_join_frame(tables.user_balance, tables.user_profile, tables.fund_yield, tables.shibor)
+    """Ledger rows up to ``cutoff`` with cleaned profile values, calendar parts and rates."""
+    frame = star_join_frame(tables.user_balance, clean_profiles(tables.user_profile), tables.fund_yield, tables.shibor)
     return frame.where(F.col("report_date") <= F.lit(cutoff))
 
 
@@ -156,11 +179,11 @@ def profile_weights(
     """Per combination of profile values, the summed ledger rows per day of its users.
 
     Rows per day are counted over the ``days`` days up to the cut-off; users
-    without a profile are left out.
+    without a profile count with missing values.
     """
     start = cutoff - dt.timedelta(days=days - 1)
     per_user = ledger_rows(tables.user_balance, columns=(), start=start, end=cutoff).groupBy("user_id").count()
-    joined = per_user.join(tables.user_profile.select("user_id", *categories), "user_id", "inner")
+    joined = per_user.join(clean_profiles(tables.user_profile).select("user_id", *categories), "user_id", "left")
     return joined.groupBy(*categories).agg((F.sum("count") / F.lit(float(days))).alias("weight"))
 
 
@@ -177,19 +200,20 @@ def forecast_daily_total(
     future = combos.select(*spec.categories, "weight", days).join(
         F.broadcast(future_frame(tables.fund_yield, tables.shibor, cutoff, *horizon)), "report_date", "inner"
     )
-    scored = model.transform(prepare(future, spec))
-    return scored.groupBy("report_date").agg(F.sum(F.col("weight") * F.col("prediction")).alias("purchase"))
+    scored = model.transform(rates_filled(future, spec))
+    name = "redeem" if spec.label == REDEEM else "purchase"
+    return scored.groupBy("report_date").agg(F.sum(F.col("weight") * F.col("prediction")).alias(name))
 
 
 def forest_forecast(tables: Tables, spec: ForestSpec, with_rmse: bool = True) -> DataFrame:
-    """September 2014 daily purchase totals; with ``with_rmse``, the training RMSE on every row.
+    """September 2014 daily totals of the spec's label; with ``with_rmse``, the training RMSE on every row.
 
     The model frame is cached for the fit and the error pass, which runs
     eagerly (its result is one number), and is released before returning.
     """
-    with cached(model_frame(training_frame(tables), spec)) as train:
-        model = fit_forest(train, spec)
-        err = rmse(model, train, spec.label, "train").first() if with_rmse else None
+    with cached(grouped(training_frame(tables), spec)) as train:
+        model = fit_forest(train, spec, weight="rows")
+        err = rmse(model, train, "train").first() if with_rmse else None
     out = forecast_daily_total(tables, model, spec)
     if err is None:
         return out
@@ -206,8 +230,13 @@ def forecast_forest_daily_total_job(spark: SparkSession, folder: str) -> DataFra
     return forest_forecast(Tables(spark, folder), INDEX_SPEC, with_rmse=False)
 
 
+def forecast_forest_redeem_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily redemption forecast of a forest of its own, with its training RMSE."""
+    return forest_forecast(Tables(spark, folder), REDEEM_SPEC)
+
+
 def forecast_forest_onehot_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The forest forecast with one-hot sex and constellation, no city, incomplete rows skipped."""
+    """The forest forecast with one-hot sex and constellation, no city, incomplete rows skipped in training."""
     return forest_forecast(Tables(spark, folder), ONEHOT_SPEC)
 
 
@@ -219,13 +248,13 @@ def holdout_rmse(frame: DataFrame, spec: ForestSpec, train_share: float = 0.7, s
     both error passes.
     """
     spark = frame.sparkSession
-    split = with_split(prepare(frame, spec), train_share, seed)
+    split = with_split(frame, train_share, seed)
     rows = []
-    with cached(split.select(spec.label, *spec.categories, *spec.numeric, "split")) as data:
+    with cached(grouped(split, spec, ["split"])) as data:
         train = data.where(F.col("split") == "train")
-        model = fit_forest(train, spec, seed)
+        model = fit_forest(train, spec, seed, weight="rows")
         for side in ("train", "holdout"):
-            r = rmse(model, data.where(F.col("split") == side), spec.label, side).first()
+            r = rmse(model, data.where(F.col("split") == side), side).first()
             rows.append((r["split"], r["rows"], r["rmse"]))
     return spark.createDataFrame(rows, "split string, rows bigint, rmse double")
 
@@ -243,8 +272,8 @@ def evaluate_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
 def forest_feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Relative importance of each input of the indexed-category forest, highest first."""
     tables = Tables(spark, folder)
-    with cached(model_frame(training_frame(tables), INDEX_SPEC)) as train:
-        model = fit_forest(train, INDEX_SPEC)
+    with cached(grouped(training_frame(tables), INDEX_SPEC)) as train:
+        model = fit_forest(train, INDEX_SPEC, weight="rows")
     importances = model.stages[-1].featureImportances.toArray()
     rows = sorted(zip(INDEX_SPEC.feature_names(), (float(v) for v in importances)), key=lambda r: -r[1])
     ranked = [(name, value, i + 1) for i, (name, value) in enumerate(rows)]

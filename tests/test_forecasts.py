@@ -209,6 +209,31 @@ def test_rmse_equals_regression_evaluator(spark):
            "total_purchase_amt long, total_redeem_amt long, " + ", ".join(f"{c} double" for c in forest.RATES)
     frame = spark.createDataFrame(rows, cols)
     model = forest.fit_forest(frame, forest.INDEX_SPEC)
-    ours = forest.rmse(model, frame, "total_purchase_amt", "train").first()
+    ours = forest.rmse(model, forest.grouped(frame, forest.INDEX_SPEC), "train").first()
     theirs = RegressionEvaluator(labelCol="total_purchase_amt", metricName="rmse").evaluate(model.transform(frame))
     assert ours.rows == 400 and ours.rmse == pytest.approx(theirs, rel=1e-9)
+
+
+@pytest.mark.parametrize("spec", [forest.INDEX_SPEC, forest.REDEEM_SPEC, forest.ONEHOT_SPEC])
+def test_forest_does_not_depend_on_input_partitions(spark, sf001, spec):
+    tables = Tables(spark, sf001)
+    frame = forest.training_frame(tables)
+    got = []
+    for partitions in (2, 5):
+        with forest.cached(forest.grouped(frame.repartition(partitions), spec)) as train:
+            model = forest.fit_forest(train, spec, weight="rows")
+            got.append(sorted(tuple(r) for r in forest.forecast_daily_total(tables, model, spec).collect()))
+    assert len(got[0]) == 30
+    assert [r[0] for r in got[0]] == [r[0] for r in got[1]]
+    assert [r[1] for r in got[0]] == pytest.approx([r[1] for r in got[1]], rel=1e-9)
+
+
+@pytest.mark.parametrize("categories", [("sex", "constellation"), ("sex", "city", "constellation")])
+def test_profile_weights_cover_every_ledger_row(spark, sf001, categories):
+    tables = Tables(spark, sf001)
+    first, last = dt.date(2014, 8, 1), dt.date(2014, 8, 31)
+    weights = forest.profile_weights(tables, categories, last, 31)
+    rows = forest.ledger_rows(tables.user_balance, columns=(), start=first, end=last).where("user_id IS NOT NULL").count()
+    assert weights.agg(F.sum("weight")).first()[0] == pytest.approx(rows / 31)
+    signs = {r.constellation for r in weights.select("constellation").distinct().collect()}
+    assert None in signs and all(s is None or s == s.strip().capitalize() for s in signs)
