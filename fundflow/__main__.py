@@ -1,6 +1,7 @@
 """Run one job from the shell: ``python -m fundflow JOB FOLDER OUT``.
 
-The result is written as Parquet to ``OUT``. ``--list`` prints the jobs.
+Jobs that feed other systems write their published form to ``OUT`` (see
+``PUBLISHED``), all others a Parquet table. ``--list`` prints the jobs.
 """
 
 from __future__ import annotations
@@ -8,6 +9,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from fundflow.plans.approximate import reports as approximate
 from fundflow.plans.drops import lines
 from fundflow.plans.forecasts import forest, linear, users, weekday
@@ -16,6 +19,7 @@ from fundflow.plans.quality import checks
 from fundflow.plans.reports import activity, balances, flows, ranking
 from fundflow.plans.series import daily, frames
 from fundflow.session import build_session
+from fundflow.sources.tables import Tables
 
 MODULES = (
     flows, activity, balances, ranking, lines, ledger, checks, daily, frames, linear, weekday, forest, users, approximate
@@ -32,6 +36,32 @@ def jobs() -> dict:
     return found
 
 
+def _publish_daily_flow_text(tables: Tables, out: str) -> None:
+    lines.publish_daily_flow_text(tables.balance_lines, f"{out}/totals", f"{out}/rejected")
+
+
+def _publish_forecast_linear(tables: Tables, out: str) -> None:
+    linear.publish_forecast(linear.forecast_linear_job(tables.spark, tables.folder), out)
+
+
+#: Jobs with a form of their own: text lines, one CSV file, or accepted rows beside rejected ones.
+PUBLISHED = {
+    "daily_flow_text": _publish_daily_flow_text,
+    "active_users_text": lambda tables, out: lines.publish_active_users_text(tables.balance_lines, out),
+    "ingest_balance_lines": lambda tables, out: lines.publish_ingest_balance_lines(tables.balance_lines, out),
+    "ingest_user_balance": lambda tables, out: ledger.publish_ingest_user_balance(tables.spark, tables.user_balance, out),
+    "forecast_linear": _publish_forecast_linear,
+}
+
+
+def run(spark: SparkSession, job: str, folder: str, out: str) -> dict[str, int] | None:
+    """Write one job's result to ``out``; returns the row counts of jobs that report them."""
+    if job in PUBLISHED:
+        return PUBLISHED[job](Tables(spark, folder), out)
+    jobs()[job](spark, folder).write.mode("errorifexists").parquet(out)
+    return None
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("job", nargs="?")
@@ -44,8 +74,10 @@ def main() -> None:
     if args.list or not args.job:
         print("\n".join(sorted(known)))
         return
-    spark = build_session(args.master)
-    known[args.job](spark, args.folder).write.mode("errorifexists").parquet(args.out)
+    if args.job not in known or not args.folder or not args.out:
+        parser.error("name a job of --list, a data folder and an output folder")
+    for name, count in (run(build_session(args.master), args.job, args.folder, args.out) or {}).items():
+        print(f"{name}: {count}")
 
 
 if __name__ == "__main__":

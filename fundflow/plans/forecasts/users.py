@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.operators.aggregate import flow_totals
+from fundflow.operators.weekdays import spread_over_days, weekday_counts, weekday_sums
 from fundflow.plans.series.daily import CUTOFF, HORIZON_END, HORIZON_START
 from fundflow.sources.ledger import ledger_rows
 from fundflow.sources.tables import Tables
@@ -26,37 +26,13 @@ def user_weekday_forecast(
     The means cover the ``weeks`` weeks up to the cut-off, counting days
     without rows as 0 but only from the user's first recorded day, so a new
     user is not diluted by days before joining. Users with no row in the
-    window are forecast 0. All steps are per-user aggregations and one
-    equi-join on (user, weekday); each user contributes one row per horizon
-    day.
+    window are forecast 0. One aggregation finds each
+    user's first day and weekday sums in a single pass over the ledger.
     """
     start = cutoff - dt.timedelta(days=7 * weeks - 1)
-    rows = ledger_rows(ledger, end=cutoff)
-    first = rows.groupBy("user_id").agg(F.min("report_date").alias("first_day"))
-    recent = flow_totals(rows.where(F.col("report_date") >= F.lit(start)), ["user_id", F.dayofweek("report_date").alias("dow")])
-    # Days of each weekday in [max(start, first_day), cutoff].
-    active_from = F.greatest(F.col("first_day"), F.lit(start))
-    days = first.select(
-        "user_id",
-        F.explode(F.sequence(active_from, F.lit(cutoff), F.expr("INTERVAL 1 DAY"))).alias("d"),
-    ).groupBy("user_id", F.dayofweek("d").alias("dow")).agg(F.count("*").alias("n"))
-    means = days.join(recent, ["user_id", "dow"], "left").select(
-        "user_id",
-        "dow",
-        (F.coalesce(F.col("purchase"), F.lit(0)).cast("double") / F.col("n")).alias("purchase"),
-        (F.coalesce(F.col("redeem"), F.lit(0)).cast("double") / F.col("n")).alias("redeem"),
-    )
-    horizon_days = first.where(F.col("first_day") <= F.lit(cutoff)).select(
-        "user_id", F.explode(F.sequence(F.lit(horizon[0]), F.lit(horizon[1]), F.expr("INTERVAL 1 DAY"))).alias("report_date")
-    ).withColumn("dow", F.dayofweek("report_date"))
-    out = horizon_days.join(means, ["user_id", "dow"], "left")
-    zero = F.lit(0.0)
-    return out.select(
-        "user_id",
-        "report_date",
-        F.coalesce("purchase", zero).alias("purchase"),
-        F.coalesce("redeem", zero).alias("redeem"),
-    )
+    profile = ledger_rows(ledger, end=cutoff).groupBy("user_id").agg(F.min("report_date").alias("first_day"), *weekday_sums(start))
+    counts = weekday_counts(F.greatest("first_day", F.lit(start)), cutoff)
+    return spread_over_days(profile, ["user_id"], counts, horizon)
 
 
 def user_purchase_forecast_job(spark: SparkSession, folder: str) -> DataFrame:

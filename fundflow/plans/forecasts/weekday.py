@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundflow.operators.weekdays import PROFILE, spread_over_days, weekday_counts, weekday_sums
 from fundflow.plans.forecasts.linear import BACKTEST_HORIZON, daily_actuals
-from fundflow.plans.series.daily import HORIZON_END, HORIZON_START, daily_totals
+from fundflow.plans.series.daily import HORIZON_END, HORIZON_START
+from fundflow.sources.ledger import ledger_rows
 from fundflow.sources.tables import Tables
 
 TRAIN = (dt.date(2014, 7, 1), dt.date(2014, 8, 31))
@@ -17,7 +19,6 @@ BACKTEST_TRAIN = (dt.date(2014, 6, 1), dt.date(2014, 7, 31))
 
 
 def weekday_forecast(
-    spark: SparkSession,
     tables: Tables,
     train: tuple[dt.date, dt.date] = TRAIN,
     horizon: tuple[dt.date, dt.date] = (HORIZON_START, HORIZON_END),
@@ -29,33 +30,28 @@ def weekday_forecast(
     number of training days of the weekday. With ``keys`` from the profile,
     every key with a matched row in the training range is forecast.
     """
-    profile = tables.user_profile if keys else None
-    series = daily_totals(spark, tables.user_balance, train[0], train[1], keys, profile)
-    means = series.groupBy(*keys, F.dayofweek("report_date").alias("dow")).agg(
-        (F.sum("purchase").cast("double") / F.count("*")).alias("purchase"),
-        (F.sum("redeem").cast("double") / F.count("*")).alias("redeem"),
-    )
-    days = F.explode(F.sequence(F.lit(horizon[0]), F.lit(horizon[1]), F.expr("INTERVAL 1 DAY"))).alias("report_date")
+    rows = ledger_rows(tables.user_balance, start=train[0], end=train[1])
     if keys:
-        future = series.select(*keys).distinct().select(*keys, days)
+        per_user = rows.groupBy("user_id").agg(*weekday_sums(train[0]))
+        known = tables.user_profile.select("user_id", *keys).na.drop(subset=list(keys))
+        profile = per_user.join(known, "user_id").groupBy(*keys).agg(*[F.sum(c).alias(c) for c in PROFILE])
     else:
-        future = spark.range(1).select(days)
-    future = future.withColumn("dow", F.dayofweek("report_date"))
-    return future.join(means, [*keys, "dow"], "inner").select(*keys, "report_date", "purchase", "redeem")
+        profile = rows.agg(*weekday_sums(train[0]))
+    return spread_over_days(profile, keys, weekday_counts(F.lit(train[0]), train[1]), horizon)
 
 
 def forecast_weekday_job(spark: SparkSession, folder: str) -> DataFrame:
-    return weekday_forecast(spark, Tables(spark, folder))
+    return weekday_forecast(Tables(spark, folder))
 
 
 def forecast_weekday_by_city_job(spark: SparkSession, folder: str) -> DataFrame:
-    return weekday_forecast(spark, Tables(spark, folder), keys=["city"])
+    return weekday_forecast(Tables(spark, folder), keys=["city"])
 
 
 def forecast_weekday_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday means of June-July 2014 against the actual August 2014 totals."""
     t = Tables(spark, folder)
-    pred = weekday_forecast(spark, t, BACKTEST_TRAIN, BACKTEST_HORIZON)
+    pred = weekday_forecast(t, BACKTEST_TRAIN, BACKTEST_HORIZON)
     actual = daily_actuals(t, *BACKTEST_HORIZON)
     return pred.join(actual.withColumnsRenamed({"purchase": "pa", "redeem": "ra"}), "report_date", "inner").select(
         "report_date",

@@ -72,13 +72,13 @@ def avg_balance_by_city_daily_job(spark: SparkSession, folder: str) -> DataFrame
 def latest_balance_per_user(ledger: DataFrame, cutoff: dt.date = CUTOFF_DAY) -> DataFrame:
     """Each user's balance on their last day with a non-null balance on or before ``cutoff``.
 
-    When several rows share that day, the largest balance is taken. One
-    aggregation over a (date, balance) struct finds both in a single pass.
+    When several rows share that day, the largest balance is taken. It
+    is found per user and day first, so both steps aggregate by hashing.
     """
     rows = ledger_rows(ledger, columns=("balance",), end=cutoff).where(F.col("balance").isNotNull())
-    latest = rows.groupBy("user_id").agg(F.max(F.struct("report_date", "balance")).alias("m"))
-    return latest.select(
-        "user_id", F.col("m.report_date").alias("last_date"), F.col("m.balance").alias("balance")
+    per_day = rows.groupBy("user_id", "report_date").agg(F.max("balance").alias("balance"))
+    return per_day.groupBy("user_id").agg(
+        F.max("report_date").alias("last_date"), F.max_by("balance", "report_date").alias("balance")
     )
 
 

@@ -38,8 +38,8 @@ def build_session(master: str = "local[*]", app: str = "fundflow", shuffle_parti
 def ship_package(spark: SparkSession, folder: str) -> str:
     """Zip this package into ``folder`` and add it to every executor's Python path.
 
-    Only the pandas-backed steps (the heavy-hitter sketch and the streaming
-    active-user state) run Python on executors; clusters that do not install
+    Only steps on Arrow batches, such as the heavy-hitter sketch, run Python
+    on executors; clusters that do not install
     the package on their nodes call this once per session. Returns the zip's path.
     """
     import os

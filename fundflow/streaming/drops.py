@@ -5,9 +5,9 @@ arrive in any order and lines may be late. The file source records in the
 checkpoint which files each micro-batch read, so a restarted query neither
 skips nor repeats a file.
 
-Additive results (daily totals, per-city totals, monthly active-user counts)
-are written per micro-batch into ``{table}/batch_id=N/run=R`` and summed when
-read. If a batch is replayed after a failure, its second copy lands under a
+Daily totals, per-city totals and the days on which users were active are
+written per micro-batch into ``{table}/batch_id=N/run=R`` and combined when
+read: amounts are summed, and sets of days, one bit each, are united. If a batch is replayed after a failure, its second copy lands under a
 new ``run`` and the reader keeps only the first run of each batch, so nothing
 is counted twice and nothing is ever deleted. The typed ledger goes through
 Spark's Parquet file sink, whose commit log makes it exactly-once.
@@ -16,14 +16,11 @@ Spark's Parquet file sink, whose commit log makes it exactly-once.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fundflow.functions.dates import month_start
 from fundflow.functions.text import is_integer_text
@@ -79,9 +76,10 @@ def read_batches(spark: SparkSession, table: str, after: int = -1, upto: int | N
     return spark.read.parquet(table).join(runs, ["batch_id", "run"], "left_semi").drop("batch_id", "run")
 
 
-def _sum_by(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _combined(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: ``days`` united, other values summed."""
     values = [c for c in rows.columns if c not in keys]
-    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+    return rows.groupBy(*keys).agg(*[(F.bit_or(c) if c == "days" else F.sum(c)).alias(c) for c in values])
 
 
 def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
@@ -104,7 +102,7 @@ def additive_totals(spark: SparkSession, table: str, keys: list[str], schema: st
     rows = read_batches(spark, table, after=through)
     if snapshot is not None:
         rows = snapshot.unionByName(rows)
-    return _sum_by(rows, keys)
+    return _combined(rows, keys)
 
 
 def compact(spark: SparkSession, table: str, keys: list[str]) -> int:
@@ -122,7 +120,7 @@ def compact(spark: SparkSession, table: str, keys: list[str]) -> int:
     if snapshot is not None:
         rows = snapshot.unionByName(rows)
     run = f"r{uuid.uuid4().hex}"
-    _sum_by(rows, keys).write.mode("errorifexists").parquet(f"{table}/{SNAPSHOTS}/through={top}/run={run}")
+    _combined(rows, keys).write.mode("errorifexists").parquet(f"{table}/{SNAPSHOTS}/through={top}/run={run}")
     _commit(spark, f"{table}/{SNAPSHOTS}", top, run)
     return int(top)
 
@@ -194,27 +192,6 @@ def city_daily_flow_totals(spark: SparkSession, table: str) -> DataFrame:
     return additive_totals(spark, table, ["city", "report_date"], "city string, report_date date, purchase bigint, redeem bigint")
 
 
-def _active_day_mask(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, min_days: int = MIN_DAYS
-) -> Iterator[pd.DataFrame]:
-    """Per (user, month): OR the new days into a 31-bit mask; emit the change in active users.
-
-    A new (user, month) emits 0, so every month with a counted line appears;
-    crossing ``min_days`` distinct days emits 1 exactly once.
-    """
-    _, month = key
-    seen = int(state.get[0]) if state.exists else 0
-    mask = seen
-    for pdf in batches:
-        if len(pdf):
-            mask |= int(np.bitwise_or.reduce(pdf["bit"].to_numpy(dtype=np.int64)))
-    delta = int(bin(mask).count("1") >= min_days) - int(bin(seen).count("1") >= min_days)
-    first_seen = not state.exists
-    state.update((mask,))
-    if first_seen or delta:
-        yield pd.DataFrame({"month": [month], "delta": [delta]})
-
-
 def start_active_users(
     spark: SparkSession,
     landing: str,
@@ -223,56 +200,33 @@ def start_active_users(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep monthly counts of users active on at least 5 distinct days.
 
-    The state per (user, month) is one integer, a bit per day of the month,
-    so repeated and late lines are idempotent and the state stays small.
-    Each micro-batch writes the changes in active users per month.
-
-    Adaptive execution does not resize a stateful stream, so
-    ``state_partitions`` sets how many state partitions the query gets on
-    its first start (later starts keep the number stored in the checkpoint);
-    by default the session's shuffle partitions are used.
+    Each micro-batch is reduced to one number per user and month, a bit per
+    day of the month, before anything is shuffled. Repeated and late lines
+    set the same bits again. Read the counts with :func:`active_users_counts`.
     """
-    act = activity_lines(read_drops(spark, landing, max_files_per_trigger))
-    days = act.select(
+    lines = activity_lines(read_drops(spark, landing, max_files_per_trigger))
+    days = lines.select(
         "user_id",
         month_start("report_date").alias("month"),
-        F.expr("shiftleft(CAST(1 AS BIGINT), dayofmonth(report_date) - 1)").alias("bit"),
-    )
-    changes = days.groupBy("user_id", "month").applyInPandasWithState(
-        _active_day_mask,
-        outputStructType="month date, delta long",
-        stateStructType="mask long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        F.expr("shiftleft(1L, dayofmonth(report_date) - 1)").alias("days"),
     )
-    writer = _per_batch_writer(table, lambda b: b.groupBy("month").agg(F.sum("delta").alias("delta")))
-    if not state_partitions:
-        return _start(changes, writer, checkpoint, available_now, processing_time)
-    # A started query keeps a copy of the session settings, so the session's
-    # own value is restored right after the start.
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return _start(changes, writer, checkpoint, available_now, processing_time)
-    finally:
-        spark.conf.set(key, previous)
-
-
-def active_users_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current monthly active-user counts of :func:`start_active_users`."""
-    totals = additive_totals(spark, table, ["month"], "month date, delta bigint")
-    return totals.select("month", F.col("delta").cast("bigint").alias("active_users"))
+    writer = _per_batch_writer(table, lambda b: _combined(b, ACTIVE_KEYS))
+    return _start(days, writer, checkpoint, available_now, processing_time)
+
+
+def active_users_counts(spark: SparkSession, table: str, min_days: int = MIN_DAYS) -> DataFrame:
+    """Per month with any line, the users of :func:`start_active_users` active on ``min_days`` days or more."""
+    users = additive_totals(spark, table, ACTIVE_KEYS, "user_id bigint, month date, days bigint")
+    return users.groupBy("month").agg(F.count_if(F.bit_count("days") >= min_days).alias("active_users"))
 
 
 # Keys of each additive output, for :func:`compact`.
 DAILY_KEYS = ["report_date"]
 CITY_KEYS = ["city", "report_date"]
-ACTIVE_KEYS = ["month"]
+ACTIVE_KEYS = ["user_id", "month"]
 
 
 def start_ingest_lines(

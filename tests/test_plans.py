@@ -8,8 +8,8 @@ import os
 import tempfile
 
 from fundflow.plans.drops import lines
-from fundflow.plans.forecasts import linear
-from fundflow.plans.reports import activity, flows, ranking
+from fundflow.plans.forecasts import linear, users, weekday
+from fundflow.plans.reports import activity, balances, flows, ranking
 from fundflow.plans.series import frames
 
 
@@ -61,3 +61,10 @@ def test_published_forecast_is_one_truncated_csv(spark, sf001):
     assert rows[0] == ["report_date", "purchase", "redeem"] and len(rows) == 31
     want = sorted((r.report_date.strftime("%Y%m%d"), int(r.purchase), int(r.redeem)) for r in fc.collect())
     assert [(a, int(b), int(c)) for a, b, c in rows[1:]] == want
+
+
+def test_weekday_forecasts_and_latest_balances_scan_the_ledger_once(spark, sf001):
+    for job in (users.user_purchase_forecast_job, weekday.forecast_weekday_by_city_job, balances.latest_balance_per_user_job):
+        text = formatted(job(spark, sf001))
+        assert text.count("user_balance.parquet") == 1
+        assert "SortAggregate" not in text

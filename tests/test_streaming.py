@@ -86,11 +86,8 @@ def test_city_stream_matches_profiles(spark, waves):
 
 
 def test_active_users_stream_counts_each_user_day_once(spark, waves):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    df, table = _run_twice(
-        spark, waves, drops.start_active_users, "active", compact_keys=drops.ACTIVE_KEYS, state_partitions=3
-    )
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert drops.active_users_counts(spark, f"{waves[1]}/none-yet").count() == 0
+    df, table = _run_twice(spark, waves, drops.start_active_users, "active", compact_keys=drops.ACTIVE_KEYS)
     got = {r.month: r.active_users for r in drops.active_users_counts(spark, table).collect()}
     per_user = activity_lines(df).groupBy("user_id", F.trunc("report_date", "month").alias("month")).agg(
         F.count_distinct("report_date").alias("active_days")
