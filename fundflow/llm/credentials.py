@@ -93,21 +93,24 @@ def credential_parts(documents: DataFrame) -> DataFrame:
 def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The weak parts that have a complementary part within ``scope`` characters.
 
-    An interval join: parts meet in stretches of ``scope`` characters, each in
-    its own stretch and the two beside it. A secret needs an identifier or an
-    endpoint, and either of those needs a secret.
+    An interval join: parts meet in stretches of ``scope`` characters. A weak
+    part is in the stretches of its start and of its end, as a partner may
+    follow a long one; its partners are in all of theirs and the two beside
+    them. A secret needs an identifier or an endpoint, and either of those
+    needs a secret.
     """
     role = F.element_at(F.array(*[F.lit(r) for *_, r in KINDS]), F.col("kind") + 1)
-    stretch = F.floor(F.col("start") / scope)
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
     near = parts.select(
         F.col("doc_id").alias("of"),
         F.col("text_hash").alias("with"),
         role.alias("other"),
         F.col("start").alias("from"),
         F.col("end").alias("to"),
-        F.explode(F.sequence(stretch - 1, F.floor(F.col("end") / scope) + 1)).alias("near"),
+        F.explode(F.sequence(first - 1, last + 1)).alias("near"),
     )
-    weak = parts.where(F.col("kind") >= STRONG).withColumn("role", role).withColumn("stretch", stretch)
+    ends = F.explode(F.array_distinct(F.array(first, last)))
+    weak = parts.where(F.col("kind") >= STRONG).withColumn("role", role).withColumn("stretch", ends)
     return weak.join(
         near,
         F.col("doc_id").eqNullSafe(F.col("of"))
@@ -117,7 +120,7 @@ def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
         & (F.greatest("start", "from") - F.least("end", "to") <= scope)
         & ((F.col("end") <= F.col("from")) | (F.col("to") <= F.col("start"))),
         "left_semi",
-    ).select(*parts.columns)
+    ).select(*parts.columns).distinct()
 
 
 def found_credentials(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
