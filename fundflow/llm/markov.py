@@ -188,7 +188,7 @@ def _score(model: Model):
     return run
 
 
-def scored(documents: DataFrame, held_out: Column, states: int = 8, rounds: tuple[int, ...] = (16,) * 8 + (1, 1)) -> DataFrame:
+def scored(documents: DataFrame, held_out: Column, states: int = 8, rounds: tuple[int, ...] = (1,) * 10) -> DataFrame:
     """Log probability of every text under a model of the texts that are not held out.
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored.
@@ -198,8 +198,8 @@ def scored(documents: DataFrame, held_out: Column, states: int = 8, rounds: tupl
     ``score`` (by the model), both as base-10 logarithms. A null text is
     empty. Repeated rows count and are scored each time.
 
-    Each of ``rounds`` trains on one in so many of the training texts: the
-    states take shape on a part, and the last rounds cover all.
+    Each of ``rounds`` trains on one in so many of the training texts, by
+    default on all. A round without texts leaves the model as it is.
     """
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -228,7 +228,7 @@ def scored(documents: DataFrame, held_out: Column, states: int = 8, rounds: tupl
     for one_in in rounds:
         part = coded.where(~F.col("held_out") & (F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)).select("n_tokens", "classes")
         counts = added_up(part.mapInArrow(_train(model), "totals binary"), "totals", states + states**2 + states * classes)
-        model = Model.from_counts(counts, states, share)
+        model = Model.from_counts(counts, states, share) if counts.any() else model
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
     return coded.mapInArrow(_score(model), schema).withColumn("train_tokens", F.lit(trained).cast("long"))
 
