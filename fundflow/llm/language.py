@@ -49,17 +49,33 @@ def language_dictionaries(labelled: DataFrame, texts: int = 200, chars: int = 50
 
     It holds ``chars`` characters from the middle of ``texts`` texts per
     language at most, those with the smallest hash: a bounded sample that does
-    not depend on how the table is stored. Rows without text or language are
+    not depend on how the table is stored. Equal pieces count once, so copies
+    of one text do not crowd out others. Rows without text or language are
     left out. Only this sample comes to the driver.
+
+    Hashes alone decide how far each language's sample reaches, so no other
+    text is moved.
     """
-    order = W.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - chars) / 2).cast("int") + 1)
-    sample = (
+    pieces = (
         labelled.where("text IS NOT NULL AND lang IS NOT NULL")
         .where(F.length("text") >= 20)
         .select("lang", F.substring(F.col("text"), middle, F.lit(chars)).alias("text"))
-        .withColumn("n", F.row_number().over(order))
+        .withColumn("text_hash", F.xxhash64("text"))
+    )
+    reach = (
+        pieces.select(F.col("lang").alias("of"), "text_hash")
+        .distinct()
+        .withColumn("n", F.row_number().over(W.partitionBy("of").orderBy("text_hash")))
         .where(F.col("n") <= texts)
+        .groupBy("of")
+        .agg(F.max("text_hash").alias("last"))
+    )
+    # One row per language.
+    sample = (
+        pieces.join(F.broadcast(reach), (F.col("lang") == F.col("of")) & (F.col("text_hash") <= F.col("last")))
+        .select("lang", "text")
+        .distinct()
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list("text")), "\n").alias("text"))
     )
