@@ -14,27 +14,21 @@ to the driver. Tokens stay on the executors.
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundflow.llm.storage import read_table, stored
+from fundflow.llm.tokenizing import byte_encoder
 
-#: How the tokenizer cuts a text before merging bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-VOCABULARY = "byte_bpe_50k"
-END_TEXT = "<|endoftext|>"
 #: Follows every document.
 END = 0
 #: Last pieces are counted by their length in units of so many tokens, rounded up.
@@ -43,14 +37,6 @@ UNIT = 4
 GROUPS = 64
 
 
-@lru_cache(maxsize=1)
-def tokenizer(folder: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer from the rank file in ``folder``; it gives the ids of the JSON file beside it."""
-    with open(os.path.join(folder, f"{VOCABULARY}.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_TEXT: len(ranks)})
-
-
 def _priciest_fills(prices: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """For every fill from 0 to ``size``, the highest total price of lengths with that sum, and the last length used."""
     best = np.full(size + 1, -np.inf)
@@ -168,11 +154,11 @@ def tokenized(documents: DataFrame, folder: str, size: int) -> DataFrame:
     """``doc_id``, ``doc_tokens`` and ``crcs``, the CRC-32 of the ids of each of the document's pieces."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokenizer(folder)
+        encoded = byte_encoder(folder, special=True)
         for batch in batches:
             tokens, crcs = [], []
             for text in batch.column("text"):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = encoded(text.as_py() or "")
                 data = memoryview(np.array([*ids, END], "<u4").tobytes())
                 tokens.append(len(ids) + 1)
                 crcs.append([zlib.crc32(data[i : i + 4 * size]) for i in range(0, len(data), 4 * size)])

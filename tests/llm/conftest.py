@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -49,3 +50,8 @@ def documents(spark):
 @pytest.fixture(scope="session")
 def nothing(documents):
     return documents.where("false")
+
+
+@pytest.fixture(scope="session")
+def tokenizers():
+    return os.environ["TOKENIZER_DIR"]
