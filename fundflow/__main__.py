@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 
 from fundflow.plans.approximate import reports as approximate
 from fundflow.plans.drops import lines
-from fundflow.plans.forecasts import forest, linear, users, weekday
-from fundflow.plans.ingest import ledger
+from fundflow.plans.forecasts import backtests, forest, linear, users, weekday
+from fundflow.plans.ingest import ledger, merge
 from fundflow.plans.quality import checks
 from fundflow.plans.reports import activity, balances, flows, ranking
 from fundflow.plans.series import daily, frames
@@ -22,7 +22,7 @@ from fundflow.session import build_session
 from fundflow.sources.tables import Tables
 
 MODULES = (
-    flows, activity, balances, ranking, lines, ledger, checks, daily, frames, linear, weekday, forest, users, approximate
+    flows, activity, balances, ranking, lines, ledger, merge, checks, daily, frames, linear, weekday, backtests, forest, users, approximate
 )
 
 
@@ -50,12 +50,15 @@ PUBLISHED = {
     "active_users_text": lambda tables, out: lines.publish_active_users_text(tables.balance_lines, out),
     "ingest_balance_lines": lambda tables, out: lines.publish_ingest_balance_lines(tables.balance_lines, out),
     "ingest_user_balance": lambda tables, out: ledger.publish_ingest_user_balance(tables.spark, tables.user_balance, out),
+    "build_full_ledger": lambda tables, out: merge.publish_full_ledger(tables.user_balance, tables.balance_lines, out),
+    "forecast_forest_flows": forest.publish_forest_flows,
+    "publish_best_forecast": backtests.publish_best_forecast,
     "forecast_linear": _publish_forecast_linear,
 }
 
 
-def run(spark: SparkSession, job: str, folder: str, out: str) -> dict[str, int] | None:
-    """Write one job's result to ``out``; returns the row counts of jobs that report them."""
+def run(spark: SparkSession, job: str, folder: str, out: str) -> dict[str, float] | None:
+    """Write one job's result to ``out``; returns the row counts or errors of jobs that report them."""
     if job in PUBLISHED:
         return PUBLISHED[job](Tables(spark, folder), out)
     jobs()[job](spark, folder).write.mode("errorifexists").parquet(out)

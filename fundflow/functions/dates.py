@@ -26,7 +26,7 @@ def compact_date(c: Column | str, trim: bool = True) -> Column:
     keeps out forms the date parser would otherwise read leniently.
     """
     s = F.trim(_col(c)) if trim else _col(c)
-    return F.when(s.rlike("^[0-9]{8}$"), F.try_to_date(s, COMPACT_FORMAT))
+    return F.when(s.rlike(r"^[0-9]{8}\z"), F.try_to_date(s, COMPACT_FORMAT))
 
 
 def compact_date_prefilter(c: Column | str, start: dt.date | None, end: dt.date | None) -> Column:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def pin(df: DataFrame) -> DataFrame:
@@ -23,3 +26,14 @@ def pin(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is not None:
         return df.checkpoint(eager=True)
     return df.persist()
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new path for files that the driver and all executors share, under ``spark.checkpoint.dir``.
+
+    Only a session in local mode may leave that setting out.
+    """
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{(shared or tempfile.mkdtemp(prefix='fundflow-')).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -16,6 +16,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -24,12 +25,20 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A fitted linear model: target, feature names, intercept and coefficients."""
+    """A fitted linear model: target, feature names, intercept and coefficients.
+
+    A name in place of a number stands for a column that holds it, so that
+    each series of a recursive forecast can have a model of its own.
+    """
 
     target: str
     features: tuple[str, ...]
-    intercept: float
-    coefficients: tuple[float, ...]
+    intercept: float | str
+    coefficients: tuple[float | str, ...]
+
+    def columns(self) -> set[str]:
+        """Everything the model reads: its features, and the columns that hold its numbers."""
+        return {*self.features} | {c for c in (self.intercept, *self.coefficients) if isinstance(c, str)}
 
     def terms(self) -> list[tuple[str, float]]:
         return [("intercept", self.intercept), *zip(self.features, self.coefficients)]
@@ -61,11 +70,43 @@ def fit_ols(train: DataFrame, features: Sequence[str], label: str) -> LinearMode
     return LinearModel(label, tuple(features), float(model.intercept), tuple(float(c) for c in model.coefficients))
 
 
+def fit_ols_per_group(train: DataFrame, features: Sequence[str], labels: Sequence[str], group: str) -> DataFrame:
+    """Least squares with an intercept for every value of ``group``, from one pass over ``train``.
+
+    Covariances are aggregated per group; the driver solves one small system
+    for each, so their number must be bounded. Returns ``group`` and, for each
+    label, the columns named by :func:`named_model`. Collinear features share
+    their effect.
+    """
+    columns = [*features, *labels]
+    pairs = [(f, c) for i, f in enumerate(features) for c in columns[i:]]
+    sums = train.groupBy(group).agg(*[F.avg(c).alias(c) for c in columns], *[F.covar_pop(f, c).alias(f"{f}|{c}") for f, c in pairs])
+    rows = []
+    for r in sums.collect():
+        spread = np.array([[r[f"{f}|{g}"] if i <= j else r[f"{g}|{f}"] for j, g in enumerate(features)] for i, f in enumerate(features)])
+        scale = np.sqrt(np.where(np.diag(spread) > 0, np.diag(spread), 1.0))
+        row = [r[group]]
+        for label in labels:
+            shared = np.array([r[f"{f}|{label}"] for f in features])
+            slopes = np.linalg.lstsq(spread / np.outer(scale, scale), shared / scale, rcond=1e-12)[0] / scale
+            row += [float(r[label] - sum(s * r[f] for s, f in zip(slopes, features))), *map(float, slopes)]
+        rows.append(tuple(row))
+    names = [name for label in labels for name in (named_model(label, features).intercept, *named_model(label, features).coefficients)]
+    kind = train.schema[group].dataType.simpleString()
+    return train.sparkSession.createDataFrame(rows, ", ".join([f"`{group}` {kind}", *[f"`{n}` double" for n in names]]))
+
+
+def named_model(label: str, features: Sequence[str]) -> LinearModel:
+    """The model whose numbers stand in the columns of :func:`fit_ols_per_group`."""
+    return LinearModel(label, tuple(features), f"{label}_intercept", tuple(f"{label}_by_{f}" for f in features))
+
+
 def predict(model: LinearModel, values: Mapping[str, Column]) -> Column:
     """The model's prediction from feature columns given by name."""
-    out = F.lit(model.intercept)
+    number = lambda c: values[c] if isinstance(c, str) else F.lit(c)
+    out = number(model.intercept)
     for name, coef in zip(model.features, model.coefficients):
-        out = out + F.lit(coef) * values[name]
+        out = out + number(coef) * values[name]
     return out
 
 
@@ -94,7 +135,7 @@ def recursive_forecast(
     """
     lag_features = {f for m in models.values() for f in m.features if f.startswith("lag")}
     max_lag = max(int(f[3:].split("_", 1)[0]) for f in lag_features) if lag_features else 1
-    plain = sorted({f for m in models.values() for f in m.features} - lag_features)
+    plain = sorted(set().union(*[m.columns() for m in models.values()]) - lag_features)
 
     hist = history.select(
         *keys,

@@ -75,3 +75,28 @@ def last_known(rates: DataFrame, columns: Sequence[str], cutoff: dt.date) -> Dat
     return upto.agg(
         *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("report_date"))).alias(c) for c in columns]
     )
+
+
+def known_on_each_day(rates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every day from the first to the last of ``rates``, each column with its last non-null value until then.
+
+    ``rates`` has ``report_date``, possibly several times, and ``columns``.
+    The window sees one row per calendar day.
+    """
+    per_day = rates.groupBy("report_date").agg(*[F.max(c).alias(c) for c in columns])
+    span = per_day.agg(F.min("report_date").alias("a"), F.max("report_date").alias("b"))
+    days = span.where("a IS NOT NULL").select(F.explode(days_between(F.col("a"), F.col("b"))).alias("report_date"))
+    so_far = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = [F.last(c, ignorenulls=True).over(so_far).alias(c) for c in columns]
+    return days.join(per_day, "report_date", "left").select("report_date", *last)
+
+
+def as_of(df: DataFrame, known: DataFrame, day: str = "report_date") -> DataFrame:
+    """``df`` with the columns of :func:`known_on_each_day` as they stood on ``day``, null before the first one.
+
+    Days after the last known one take its values. That makes the lookup an
+    equality join with a table bounded by the calendar, which is broadcast.
+    """
+    last = known.agg(F.max("report_date")).first()[0]
+    lookup = known.withColumnRenamed("report_date", "_known_day")
+    return df.join(F.broadcast(lookup), F.least(F.col(day), F.lit(last).cast("date")) == F.col("_known_day"), "left").drop("_known_day")

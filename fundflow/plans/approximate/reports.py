@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import month_start
-from fundflow.operators.sketches import heavy_hitters
+from fundflow.operators.partitioning import pin
+from fundflow.operators.sketches import summed_weights
 from fundflow.plans.reports.activity import REPORT_MONTH, month_bounds
 from fundflow.plans.reports.balances import SNAPSHOT_DAY
 from fundflow.sources.ledger import PURCHASE, REDEEM, ledger_rows
@@ -72,23 +73,19 @@ def approx_balance_quantiles_by_city_job(spark: SparkSession, folder: str) -> Da
 def approx_top_flow_users(
     ledger: DataFrame, month: dt.date = REPORT_MONTH, share: float = HEAVY_SHARE, k: int = SKETCH_COUNTERS
 ) -> DataFrame:
-    """Users whose money moved in ``month`` is at least ``share`` of the month's total ``T``.
-
-    A user's flow sums purchase plus redemption over rows with both amounts.
-    With ``k`` counters an estimate falls short of the true flow by at most
-    ``T / (k + 1)``; users are reported when the estimate reaches
-    ``share - T/(k+1)/T``, so every user at or above ``share`` appears, none
-    below ``share - 2/(k+1)`` does, and each reported value is within
-    ``T / (k + 1)`` of the truth. Amounts are taken to be non-negative.
+    """Users whose money moved in ``month`` is at least ``share`` of ``T``, the sum of all rows' absolute flows.
+
+    A row's flow is purchase plus redemption, for rows with both amounts. One
+    pass over the ledger gives ``T`` and, with ``k`` counters for gains and as
+    many for losses, estimates within ``T / (k + 1)`` of the users' flows.
+    Users are reported from ``share - 1 / (k + 1)`` of ``T`` on: every user at
+    or above ``share`` appears, and none below ``share - 2 / (k + 1)``.
     """
     first, last = month_bounds(month)
-    rows = ledger_rows(ledger, start=first, end=last).select(
-        "user_id", (F.col(PURCHASE) + F.col(REDEEM)).alias("flow")
-    ).where(F.col("flow").isNotNull())
-    total = rows.agg(F.sum("flow").cast("double").alias("t")).scalar()
-    threshold = (share - 1.0 / (k + 1)) * total
-    found = heavy_hitters(rows, "user_id", "flow", k)
-    return found.where(F.col("estimate") >= threshold).select(
+    rows = ledger_rows(ledger, start=first, end=last).select("user_id", (F.col(PURCHASE) + F.col(REDEEM)).alias("flow"))
+    found = pin(summed_weights(rows, "user_id", "flow", k))
+    total = found.where("user_id IS NULL").agg(F.coalesce(F.sum("estimate"), F.lit(0.0))).first()[0]
+    return found.where(F.col("user_id").isNotNull() & (F.col("estimate") >= (share - 1.0 / (k + 1)) * total) & F.lit(total > 0)).select(
         "user_id", F.round("estimate").cast("bigint").alias("flow_approx")
     )
 

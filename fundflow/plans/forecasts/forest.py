@@ -24,11 +24,13 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundflow.operators.partitioning import scratch_folder
 from fundflow.plans.series.daily import CUTOFF, HORIZON_END, HORIZON_START, future_frame
 from fundflow.plans.series.frames import star_join_frame, with_split
 from fundflow.sources.ledger import PURCHASE, REDEEM, ledger_rows
 from fundflow.sources.profiles import clean_profiles
 from fundflow.sources.rates import TENORS
+from fundflow.sources.sinks import write_single_csv
 from fundflow.sources.tables import Tables
 
 CALENDAR = ("year", "month", "dayofweek")
@@ -46,7 +48,7 @@ class ForestSpec:
     ``encode="index"`` numbers each category (one feature per column, split
     as a categorical); ``encode="onehot"`` adds one-hot vectors, all zeros for
     a missing category. ``skip_incomplete`` leaves rows with a missing feature
-    out of the training; otherwise missing rates count as 0 and missing
+    out of the training; otherwise missing rates and amounts count as 0 and missing
     categories form their own category. Forecasts cover all users either way.
     """
 
@@ -66,17 +68,17 @@ REDEEM_SPEC = ForestSpec(INDEX_SPEC.categories, INDEX_SPEC.numeric, label=REDEEM
 HOLDOUT_SPEC = ForestSpec((), (REDEEM, *RATES))
 
 
-def rates_filled(frame: DataFrame, spec: ForestSpec) -> DataFrame:
-    """``frame`` with 0 for missing rates."""
-    return frame.na.fill(0.0, subset=[c for c in spec.numeric if c in RATES])
+def zeros_filled(frame: DataFrame, spec: ForestSpec) -> DataFrame:
+    """``frame`` with 0 for missing rates and amounts."""
+    return frame.na.fill(0.0, subset=list(spec.numeric))
 
 
 def prepare(frame: DataFrame, spec: ForestSpec) -> DataFrame:
-    """Rows usable for training: label present, and complete or with rates filled."""
+    """Rows usable for training: label present, and complete or with numbers filled."""
     out = frame.where(F.col(spec.label).isNotNull())
     if spec.skip_incomplete:
         return out.na.drop(subset=[*spec.categories, *spec.numeric])
-    return rates_filled(out, spec)
+    return zeros_filled(out, spec)
 
 
 def grouped(frame: DataFrame, spec: ForestSpec, extra: Sequence[str] = ()) -> DataFrame:
@@ -174,15 +176,17 @@ def training_frame(tables: Tables, cutoff: dt.date = CUTOFF) -> DataFrame:
 
 
 def profile_weights(
-    tables: Tables, categories: Sequence[str], cutoff: dt.date = CUTOFF, days: int = WEIGHT_DAYS
+    tables: Tables, categories: Sequence[str], cutoff: dt.date = CUTOFF, days: int = WEIGHT_DAYS, amount: str | None = None
 ) -> DataFrame:
     """Per combination of profile values, the summed ledger rows per day of its users.
 
-    Rows per day are counted over the ``days`` days up to the cut-off; users
-    without a profile count with missing values.
+    Rows per day are counted over the ``days`` days up to the cut-off, with
+    ``amount`` only those that have it; users without a profile count with
+    missing values.
     """
     start = cutoff - dt.timedelta(days=days - 1)
-    per_user = ledger_rows(tables.user_balance, columns=(), start=start, end=cutoff).groupBy("user_id").count()
+    rows = ledger_rows(tables.user_balance, columns=(amount,) if amount else (), start=start, end=cutoff)
+    per_user = rows.groupBy("user_id").agg(F.count(amount or "*").alias("count"))
     joined = per_user.join(clean_profiles(tables.user_profile).select("user_id", *categories), "user_id", "left")
     return joined.groupBy(*categories).agg((F.sum("count") / F.lit(float(days))).alias("weight"))
 
@@ -193,14 +197,18 @@ def forecast_daily_total(
     spec: ForestSpec,
     cutoff: dt.date = CUTOFF,
     horizon: tuple[dt.date, dt.date] = (HORIZON_START, HORIZON_END),
+    combos: DataFrame | None = None,
 ) -> DataFrame:
-    """Per horizon day, the weighted sum of the forest's per-user-day predictions."""
-    combos = profile_weights(tables, spec.categories, cutoff)
+    """Per horizon day, the weighted sum of the forest's per-user-day predictions.
+
+    ``combos`` are the users' :func:`profile_weights`, by default of all their rows.
+    """
+    combos = profile_weights(tables, spec.categories, cutoff) if combos is None else combos
     days = F.explode(F.sequence(F.lit(horizon[0]), F.lit(horizon[1]), F.expr("INTERVAL 1 DAY"))).alias("report_date")
     future = combos.select(*spec.categories, "weight", days).join(
         F.broadcast(future_frame(tables.fund_yield, tables.shibor, cutoff, *horizon)), "report_date", "inner"
     )
-    scored = model.transform(rates_filled(future, spec))
+    scored = model.transform(zeros_filled(future, spec))
     name = "redeem" if spec.label == REDEEM else "purchase"
     return scored.groupBy("report_date").agg(F.sum(F.col("weight") * F.col("prediction")).alias(name))
 
@@ -264,9 +272,20 @@ def forecast_forest_holdout_rmse_job(spark: SparkSession, folder: str) -> DataFr
     return holdout_rmse(training_frame(Tables(spark, folder)), INDEX_SPEC)
 
 
+def evaluate_holdout(frame: DataFrame) -> DataFrame:
+    """One row: the rows with a purchase amount, those held out, and the RMSE of a purchase forest on the latter.
+
+    The forest reads the redeem amount, the yield and the eight tenors; missing
+    ones count as 0.
+    """
+    held_out = F.col("split") == "holdout"
+    return holdout_rmse(frame, HOLDOUT_SPEC).agg(
+        F.sum("rows").alias("frame_rows"), F.sum(F.when(held_out, F.col("rows"))).alias("holdout_rows"), F.max(F.when(held_out, F.col("rmse"))).alias("rmse")
+    )
+
+
 def evaluate_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and holdout RMSE of a purchase forest on the redeem amount, yield and eight tenors."""
-    return holdout_rmse(training_frame(Tables(spark, folder)), HOLDOUT_SPEC)
+    return evaluate_holdout(training_frame(Tables(spark, folder)))
 
 
 def forest_feature_importance_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,3 +297,68 @@ def forest_feature_importance_job(spark: SparkSession, folder: str) -> DataFrame
     rows = sorted(zip(INDEX_SPEC.feature_names(), (float(v) for v in importances)), key=lambda r: -r[1])
     ranked = [(name, value, i + 1) for i, (name, value) in enumerate(rows)]
     return spark.createDataFrame(ranked, "feature string, importance double, rank int")
+
+
+#: The forests that forecast purchases and redemptions, each trained on its own amount.
+FLOW_SPECS = {"purchase": INDEX_SPEC, "redeem": REDEEM_SPEC}
+FLOW_WEIGHT_DAYS = 62
+
+
+def fit_flow_forests(tables: Tables) -> tuple[dict[str, PipelineModel], dict[str, float]]:
+    """One fitted forest per target, and each one's RMSE on its training rows."""
+    models, errors = {}, {}
+    for target, spec in FLOW_SPECS.items():
+        with cached(grouped(training_frame(tables), spec)) as train:
+            models[target] = fit_forest(train, spec, weight="rows")
+            errors[f"{target} train rmse"] = rmse(models[target], train, "train").first()["rmse"]
+    return models, errors
+
+
+def forecast_flows(tables: Tables, models: dict[str, PipelineModel]) -> DataFrame:
+    """September 2014 daily purchases and redemptions from fitted forests.
+
+    A user weighs as many rows per day as had the target's amount over the last
+    :data:`FLOW_WEIGHT_DAYS` days. Profile values that a forest has never seen
+    are a category of their own, so their users count too.
+    """
+    totals = []
+    for target, spec in FLOW_SPECS.items():
+        combos = profile_weights(tables, spec.categories, days=FLOW_WEIGHT_DAYS, amount=spec.label)
+        totals.append(forecast_daily_total(tables, models[target], spec, combos=combos))
+    return totals[0].join(totals[1], "report_date").select("report_date", *FLOW_SPECS)
+
+
+def forecast_forest_flows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and redemptions of September 2014 from a forest each."""
+    tables = Tables(spark, folder)
+    return forecast_flows(tables, fit_flow_forests(tables)[0])
+
+
+def publish_forest_flows(tables: Tables, out: str) -> dict[str, float]:
+    """Write the forecast as one CSV file; returns each forest's training RMSE."""
+    models, errors = fit_flow_forests(tables)
+    write_single_csv(forecast_flows(tables, models), out, ["report_date"])
+    return errors
+
+
+def save_forests(models: dict[str, PipelineModel], path: str) -> None:
+    """Write each fitted forest with its category codes to ``{path}/{target}``, which must not exist yet."""
+    for target, model in models.items():
+        model.write().save(f"{path}/{target}")
+
+
+def load_forests(path: str) -> dict[str, PipelineModel]:
+    return {target: PipelineModel.load(f"{path}/{target}") for target in FLOW_SPECS}
+
+
+def forecast_saved_forests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts from saved and loaded forests beside those of the same forests before saving.
+
+    The models go to a new folder in the session's shared scratch space.
+    """
+    tables = Tables(spark, folder)
+    models, _ = fit_flow_forests(tables)
+    path = scratch_folder(spark, "forests")
+    save_forests(models, path)
+    fitted = forecast_flows(tables, models).withColumnsRenamed({t: f"{t}_fitted" for t in FLOW_SPECS})
+    return forecast_flows(tables, load_forests(path)).join(fitted, "report_date")

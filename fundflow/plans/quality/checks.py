@@ -61,3 +61,45 @@ def category_spend_monthly(ledger: DataFrame) -> DataFrame:
 
 def category_spend_monthly_job(spark: SparkSession, folder: str) -> DataFrame:
     return category_spend_monthly(Tables(spark, folder).user_balance)
+
+
+def balance_continuity_breaks(ledger: DataFrame) -> DataFrame:
+    """Users' days with rows that do not start from a known balance, to find lost or altered postings.
+
+    A row with a previous balance is compared when its user has a balance on
+    the calendar day before. It continues the ledger when its previous balance
+    is one of that day's balances, or the balance that another row of the same
+    day left (one whose own previous balance is missing or different).
+    Returns the compared rows and the breaks among them, for days with breaks.
+
+    Every row states what it starts from and what it makes known. Both meet
+    by user, day and balance, so an account with many rows a day is divided
+    over all tasks, and no join is needed.
+    """
+    rows = ledger_rows(ledger, columns=("balance", "prev_balance"))
+    fact = lambda day, value, asked, known, day_before: F.struct(
+        day.alias("report_date"), value.alias("value"), F.lit(asked).alias("asked"),
+        F.lit(known).alias("known"), F.lit(day_before).alias("day_before"),
+    )
+    day, balance, previous = F.col("report_date"), F.col("balance"), F.col("prev_balance")
+    facts = F.array(
+        fact(day, previous, 1, False, False),
+        fact(F.date_add(day, 1), balance, 0, True, True),
+        fact(day, F.when(~previous.eqNullSafe(balance), balance), 0, True, False),
+    )
+    values = (
+        rows.select("user_id", F.inline(facts))
+        .where(F.col("value").isNotNull())
+        .groupBy("user_id", "report_date", "value")
+        .agg(F.sum("asked").alias("asked"), F.max("known").alias("known"), F.max("day_before").alias("day_before"))
+    )
+    days = values.groupBy("user_id", "report_date").agg(
+        F.sum("asked").alias("compared_rows"),
+        F.sum(F.when(F.col("known"), 0).otherwise(F.col("asked"))).alias("break_rows"),
+        F.max("day_before").alias("day_before"),
+    )
+    return days.where(F.col("day_before") & (F.col("break_rows") > 0)).drop("day_before")
+
+
+def balance_continuity_breaks_job(spark: SparkSession, folder: str) -> DataFrame:
+    return balance_continuity_breaks(Tables(spark, folder).user_balance)

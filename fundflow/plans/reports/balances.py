@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundflow.operators.aggregate import exact_mean
+from fundflow.operators.calendar import date_spine
 from fundflow.sources.ledger import ledger_rows
 from fundflow.sources.profiles import profile_group
 from fundflow.sources.tables import Tables
 
 SNAPSHOT_DAY = dt.date(2014, 3, 1)
 CUTOFF_DAY = dt.date(2014, 8, 31)
+HISTORY_START = dt.date(2013, 7, 1)
 
 
 def avg_balance_by_group(
@@ -84,3 +86,31 @@ def latest_balance_per_user(ledger: DataFrame, cutoff: dt.date = CUTOFF_DAY) ->
 
 def latest_balance_per_user_job(spark: SparkSession, folder: str) -> DataFrame:
     return latest_balance_per_user(Tables(spark, folder).user_balance)
+
+
+def fund_assets_daily(ledger: DataFrame, start: dt.date = HISTORY_START, end: dt.date = CUTOFF_DAY) -> DataFrame:
+    """Per calendar day, the users seen so far and the money they hold, each at their last known balance.
+
+    Only rows with a balance count; of several on a user's day, the largest.
+    A user's balance changes only on days with a row, so the changes are
+    summed per day and then added up over the calendar: no row per user and
+    day is made, and the running total sees one row per day.
+    """
+    rows = ledger_rows(ledger, columns=("balance",), end=end).where(F.col("balance").isNotNull())
+    per_day = rows.groupBy("user_id", "report_date").agg(F.max("balance").alias("balance"))
+    before = F.lag("balance").over(Window.partitionBy("user_id").orderBy("report_date"))
+    changes = per_day.select(
+        # What happened before the calendar starts counts from its first day on.
+        F.greatest("report_date", F.lit(start)).alias("report_date"),
+        before.isNull().cast("long").alias("joined"),
+        (F.col("balance") - F.coalesce(before, F.lit(0))).alias("change"),
+    )
+    daily = changes.groupBy("report_date").agg(F.sum("joined").alias("joined"), F.sum("change").alias("change"))
+    so_far = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0).cast("long"))
+    calendar = date_spine(ledger.sparkSession, start, end).join(F.broadcast(daily), "report_date", "left")
+    return calendar.select("report_date", total("joined").alias("users"), total("change").alias("assets"))
+
+
+def fund_assets_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    return fund_assets_daily(Tables(spark, folder).user_balance)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import calendar_parts, format_compact
+from fundflow.operators.joins import with_profile
+from fundflow.operators.series import as_of, known_on_each_day
 from fundflow.operators.split import split_label
 from fundflow.sources.ledger import PURCHASE, REDEEM, ledger_rows
 from fundflow.sources.rates import TENORS, shibor_by_day, yield_by_day
@@ -51,6 +53,25 @@ def star_join_frame_job(spark: SparkSession, folder: str) -> DataFrame:
     return star_join_frame(t.user_balance, t.user_profile, t.fund_yield, t.shibor)
 
 
+def full_training_frame(ledger: DataFrame, profile: DataFrame, fund_yield: DataFrame, shibor: DataFrame) -> DataFrame:
+    """Every valid ledger row with its profile, calendar parts and the rates last known on its day.
+
+    Unlike in :func:`star_join_frame` no row is lost: weekends and holidays
+    take the last rates before them, each column on its own, and users without
+    a profile have none. A later rate is never used.
+    """
+    rates = yield_by_day(fund_yield, ("mfd_daily_yield",)).unionByName(shibor_by_day(shibor), allowMissingColumns=True)
+    known = known_on_each_day(rates, ("mfd_daily_yield", *TENORS))
+    rows = with_profile(as_of(ledger_rows(ledger), known), profile, PROFILE_COLUMNS, "left")
+    parts = [v.alias(k) for k, v in calendar_parts("report_date").items()]
+    return rows.select("user_id", "report_date", *PROFILE_COLUMNS, *parts, PURCHASE, REDEEM, "mfd_daily_yield", *TENORS)
+
+
+def full_training_frame_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return full_training_frame(t.user_balance, t.user_profile, t.fund_yield, t.shibor)
+
+
 def category_index(frame: DataFrame, features: Sequence[str] = CATEGORY_FEATURES, weight: str | None = None) -> DataFrame:
     """Number each feature's non-null values from 0 by falling row count, ties in ascending order.
 
@@ -95,15 +116,15 @@ def one_hot_profiles(profile: DataFrame, features: Sequence[str] = CATEGORY_FEAT
     Values are numbered by :func:`category_index` over the profile rows; with
     n values an array has n - 1 slots. A null value gives a null array.
     """
-    index = category_index(profile, features)
-    sizes = index.groupBy("feature").agg(F.count("*").alias("n"))
-    index = index.join(sizes, "feature")
+    n = F.count("*").over(Window.partitionBy("feature")).alias("n")
+    index = category_index(profile, features).select("feature", "value", "idx", n)
     out = profile.select("user_id", *features)
     for f in features:
         lookup = index.where(F.col("feature") == f).select(
             F.col("value").alias(f), F.col("idx").alias(f"_{f}_idx"), F.col("n").alias(f"_{f}_n")
         )
-        out = out.join(lookup, f, "left")
+        # There are as many categories as a vector has slots, so the table is small enough for every task.
+        out = out.join(F.broadcast(lookup), f, "left")
         idx, n = F.col(f"_{f}_idx"), F.col(f"_{f}_n")
         vec = F.transform(
             F.array_repeat(F.lit(0.0), (n - 1).cast("int")), lambda x, i: F.when(i == idx, F.lit(1.0)).otherwise(x)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pandas as pd
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,16 @@ def test_sketch_is_exact_for_few_keys_and_bounded_for_many(spark):
     few = spark.createDataFrame([(1, 2.0), (2, 3.0), (1, 4.0)], "k long, w double")
     assert {r.k: r.estimate for r in heavy_hitters(few, "k", "w", 10).collect()} == {1: 6.0, 2: 3.0}
     assert df.select(F.count("*")).first()[0] == 5050
+
+
+def test_negative_flows_count_towards_the_total(spark):
+    # Made-up flows: losses raise the total, so user 3 stays below a hundredth of it.
+    rng = random.Random(1)
+    rows = [(1, 900)] * 40 + [(2, -800)] * 40 + [(3, 300)] + [(4, 700), (4, -690)] * 30 + [(i, rng.randint(-9, 9)) for i in range(10, 900)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame([(u, "20140805", f, 0) for u, f in rows] + [(5, "20140805", 10**9, None)],
+                               "user_id long, report_date string, total_purchase_amt long, total_redeem_amt long").repartition(6)
+    got = {r.user_id: r.flow_approx for r in approx.approx_top_flow_users(df).collect()}
+    total = sum(abs(f) for _, f in rows)
+    assert set(got) == {1} and abs(got[1] - 36000) <= 0.005 * total
+    assert approx.approx_top_flow_users(df.where("user_id = 5")).count() == 0

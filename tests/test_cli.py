@@ -35,3 +35,14 @@ def test_forecast_is_published_as_one_csv_file(spark, sf0001):
     with open(path) as f:
         lines = f.read().splitlines()
     assert lines[0] == "report_date,purchase,redeem" and len(lines) == 31
+
+
+def test_full_ledger_is_published_with_its_rejects(spark, sf0001):
+    out = os.path.join(tempfile.mkdtemp(prefix="fundflow-cli-"), "full")
+    counts = run(spark, "build_full_ledger", sf0001, out)
+    written = spark.read.parquet(f"{out}/ledger").count()
+    assert written == sum(counts[f"{feed} accepted"] - counts[f"{feed} repeated"] for feed in ("table", "drops"))
+    rejects = {f"{r.feed} rejected": r["count"] for r in spark.read.parquet(f"{out}/quarantine").groupBy("feed").count().collect()}
+    assert rejects == {k: n for k, n in counts.items() if k.endswith("rejected")} and all(counts.values())
+    table = spark.read.parquet(f"{sf0001}/user_balance.parquet").count()
+    assert counts["table accepted"] + counts["table rejected"] == table

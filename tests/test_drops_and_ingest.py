@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundflow.plans import reference_sql
 from fundflow.plans.drops import lines
-from fundflow.plans.ingest import ledger
+from fundflow.plans.ingest import ledger, merge
 from fundflow.sources.tables import Tables
 from tests.support import assert_same
 
@@ -22,6 +22,7 @@ CASES = {
     "ingest_balance_lines": ("fundflow.plans.drops", lines.ingest_balance_lines_job, False),
     "ingest_user_balance": ("fundflow.plans.ingest", ledger.ingest_user_balance_job, False),
     "dedupe_ledger": ("fundflow.plans.ingest", ledger.dedupe_ledger_job, False),
+    "build_full_ledger": ("fundflow.plans.ingest", merge.build_full_ledger_job, False),
     "clean_profiles": ("fundflow.plans.ingest", ledger.clean_profiles_job, False),
 }
 
@@ -113,3 +114,10 @@ def test_dedupe_is_idempotent(spark, odd):
     once = ledger.dedupe_ledger(Tables(spark, odd).user_balance)
     twice = ledger.dedupe_ledger(once)
     assert once.count() == twice.count() < Tables(spark, odd).user_balance.count()
+
+
+def test_a_file_delivered_twice_changes_nothing(spark, sf0001):
+    t = Tables(spark, sf0001)
+    once = merge.full_ledger(t.user_balance, t.balance_lines)
+    again = merge.full_ledger(t.user_balance.unionAll(t.user_balance), t.balance_lines.unionAll(t.balance_lines))
+    assert once.count() == again.count() and again.exceptAll(once).isEmpty()

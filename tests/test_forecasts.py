@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fundflow.plans import reference_sql
 from fundflow.plans.forecasts import forest, linear, users, weekday
 from fundflow.plans.series import daily
+from fundflow.plans.series.frames import with_split
+from fundflow.sources.ledger import ledger_rows
 from fundflow.sources.tables import Tables
 from tests.support import assert_same
 
@@ -170,6 +172,39 @@ def test_forest_forecast_shape(spark, sf001):
     assert sum(r.importance for r in imp) == pytest.approx(1.0)
 
 
+def test_holdout_keeps_rows_without_a_redeem_amount(spark, sf001):
+    tables = Tables(spark, sf001)
+    frame = forest.training_frame(tables)
+    (r,) = forest.evaluate_holdout_job(spark, sf001).collect()
+    labelled = frame.where("total_purchase_amt IS NOT NULL")
+    assert labelled.where("total_redeem_amt IS NULL").count() > 0 and r.frame_rows == labelled.count()
+    assert r.holdout_rows == with_split(labelled.repartition(11)).where("split = 'holdout'").count()
+    spread = labelled.agg(F.stddev("total_purchase_amt")).first()[0]
+    assert abs(r.holdout_rows / r.frame_rows - 0.3) < 0.02 and 0 < r.rmse < 1.5 * spread
+
+
+def test_saved_forests_forecast_the_same(spark, sf001):
+    rows = forest.forecast_saved_forests_job(spark, sf001).sort("report_date").collect()
+    assert len(rows) == 30
+    for r in rows:
+        assert np.isclose(r.purchase, r.purchase_fitted, rtol=1e-9) and np.isclose(r.redeem, r.redeem_fitted, rtol=1e-9)
+        same = rows[(r.report_date.day - 1) % 7]
+        assert np.isclose(r.purchase, same.purchase) and np.isclose(r.redeem, same.redeem)
+    window = ledger_rows(Tables(spark, sf001).user_balance, start=dt.date(2014, 7, 1), end=dt.date(2014, 8, 31))
+    actual = window.agg(F.sum("total_purchase_amt") / 62, F.sum("total_redeem_amt") / 62).first()
+    for i, total in enumerate(actual):
+        assert total / 2 < np.mean([r[1 + i] for r in rows]) < total * 2
+
+
+def test_loaded_forests_score_values_they_never_saw(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    models, errors = forest.fit_flow_forests(tables)
+    forest.save_forests(models, str(tmp_path / "models"))
+    tables.user_profile = tables.user_profile.withColumn("city", F.lit("9999999"))
+    rows = forest.forecast_flows(tables, forest.load_forests(str(tmp_path / "models"))).collect()
+    assert len(rows) == 30 and all(r.purchase > 0 and r.redeem > 0 for r in rows) and len(errors) == 2
+
+
 def test_evaluate_holdout_refuses_label_as_feature(spark, sf001):
     spec = forest.ForestSpec((), ("total_purchase_amt", "mfd_daily_yield"))
     with pytest.raises(ValueError):

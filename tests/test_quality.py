@@ -12,6 +12,7 @@ from tests.support import assert_same
 @pytest.mark.parametrize("name,job", [
     ("ledger_rule_breaks", checks.ledger_rule_breaks_job),
     ("category_spend_monthly", checks.category_spend_monthly_job),
+    ("balance_continuity_breaks", checks.balance_continuity_breaks_job),
 ])
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, job, folder_name):
@@ -27,3 +28,16 @@ def test_rule_break_is_found(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} {'string' if c == 'report_date' else 'long'}" for c in cols))
     (r,) = checks.ledger_rule_breaks(df).collect()
     assert (r.rows, r.purchase_parts_breaks, r.redeem_parts_breaks, r.transfer_parts_breaks) == (2, 1, 0, 0)
+
+
+def test_balances_continue_from_the_day_before_or_from_another_row(spark):
+    # Made-up postings: user, day, balance, previous balance.
+    rows = [
+        (1, "20140301", 10, None), (1, "20140302", 12, 10), (1, "20140303", 15, 11),
+        (2, "20140301", 50, None), (2, "20140302", 60, 50), (2, "20140302", 70, 60), (2, "20140302", 80, 80), (2, "20140302", 90, 80),
+        (3, "20140301", 5, None), (3, "20140303", 6, 4), (3, "20140304", 7, None), (4, "20140301", None, 1), (4, "20140302", 1, 9),
+    ]
+    df = spark.createDataFrame(rows * 2, "user_id long, report_date string, balance long, prev_balance long").repartition(4)
+    found = {(r.user_id, str(r.report_date)): (r.compared_rows, r.break_rows) for r in checks.balance_continuity_breaks(df).collect()}
+    # User 2's row from 80 to 80 vouches neither for itself nor for the next one.
+    assert found == {(1, "2014-03-03"): (2, 2), (2, "2014-03-02"): (8, 4)}

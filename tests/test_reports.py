@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from fundflow.plans import reference_sql
 from fundflow.plans.reports import activity, balances, flows, ranking
@@ -27,6 +30,8 @@ CASES = {
     "avg_balance_by_constellation": (balances.avg_balance_by_constellation_job, True),
     "avg_balance_by_city_daily": (balances.avg_balance_by_city_daily_job, False),
     "latest_balance_per_user": (balances.latest_balance_per_user_job, False),
+    "cohort_retention": (activity.cohort_retention_job, False),
+    "fund_assets_daily": (balances.fund_assets_daily_job, False),
     "top_users_by_city": (ranking.top_users_by_city_job, True),
     "top_users_by_city_monthly": (ranking.top_users_by_city_monthly_job, True),
     "top_users_by_constellation": (ranking.top_users_by_constellation_job, True),
@@ -40,3 +45,29 @@ def test_report_matches_reference_sql(spark, request, name, folder_name):
     job, ordered = CASES[name]
     n = assert_same(job(spark, folder), reference_sql(PKG, name), folder, ordered=ordered)
     assert n > 0
+
+
+def ledger(spark, rows):
+    """Made-up ledger rows: user, day and balance."""
+    return spark.createDataFrame(rows, "user_id long, report_date string, balance long")
+
+
+def test_assets_keep_last_known_balances(spark):
+    rows = [(1, "20130620", 5), (1, "20130703", 9), (1, "20130703", 7), (2, "20130702", -3), (2, "20130704", None), (3, "bad", 50), (2, "20130709", 100)]
+    days = balances.fund_assets_daily(ledger(spark, rows), dt.date(2013, 7, 1), dt.date(2013, 7, 5)).sort("report_date").collect()
+    assert [(r.users, r.assets) for r in days] == [(1, 5), (2, 2), (2, 6), (2, 6), (2, 6)]
+    empty = balances.fund_assets_daily(ledger(spark, []), dt.date(2013, 7, 1), dt.date(2013, 7, 2)).collect()
+    assert [(r.users, r.assets) for r in empty] == [(0, 0), (0, 0)]
+
+
+def test_assets_end_at_the_latest_balances(spark, sf001):
+    last = balances.fund_assets_daily_job(spark, sf001).orderBy(F.desc("report_date")).first()
+    assert (last.users, last.assets) == tuple(balances.latest_balance_per_user_job(spark, sf001).agg(F.count("*"), F.sum("balance")).first())
+
+
+def test_cohorts_add_up_to_all_active_users(spark, sf001):
+    rows = activity.cohort_retention_job(spark, sf001).collect()
+    active = {r.month: r.active_users for r in activity.monthly_active_users_job(spark, sf001).collect()}
+    assert {m: sum(r.active_users for r in rows if r.month == m) for m in active} == active
+    users = activity.user_active_days_job(spark, sf001).select("user_id").distinct().count()
+    assert sum(n for _, n in {(r.cohort, r.cohort_users) for r in rows}) == users
