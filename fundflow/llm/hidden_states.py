@@ -11,6 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 
 
+#: Sequences and tokens worked on together, at most.
+SEQUENCES, TOKENS = 1024, 1 << 19
+
+
 @dataclass
 class Model:
     """Probabilities of the first state, of the next state, and of each class (rows) in each state."""
@@ -57,35 +61,61 @@ def log_likelihoods(classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     return out
 
 
-def expected_counts(classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, model: Model) -> np.ndarray:
-    """Expected counts of first states, moves and classes per state (Baum-Welch), flat in this order."""
+def _by_position(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens ordered by their position: all first ones, then all second ones, longest sequences first.
+
+    Returns where each token is, where each position's tokens start in this
+    order, and how many they are.
+    """
     order, going = _ordered(lengths)
-    at, states = starts[order], len(model.start)
-    move, emit = model.move.astype(np.float32), model.emit.astype(np.float32)
-    ahead = np.zeros((len(classes), states), np.float32)
-    scales = np.ones(len(classes), np.float32)
-    now = np.broadcast_to(model.start.astype(np.float32), (len(order), states))
-    for t, n in enumerate(going):
-        places = at[:n] + t
-        now = (now[:n] @ move if t else now[:n]) * emit[classes[places]]
-        scale = now.sum(axis=1)
-        now /= scale[:, None]
-        ahead[places], scales[places] = now, scale
-    moves = np.zeros((states, states))
-    behind = np.ones((len(order), states), np.float32)
-    for t in range(len(going) - 1, -1, -1):
-        n = going[t]
-        places = at[:n] + t
-        state = ahead[places] * behind[:n]
-        ahead[places] = state / state.sum(axis=1, keepdims=True)
-        if t:
-            later = emit[classes[places]] * behind[:n] / scales[places][:, None]
-            moves += ahead[places - 1].T @ later
-            behind[:n] = later @ move.T
-    emitted = np.zeros(model.emit.shape)
-    if len(classes):
-        by_class = np.argsort(classes, kind="stable")
-        found, first = np.unique(classes[by_class], return_index=True)
-        emitted[found] = np.add.reduceat(ahead[by_class], first, axis=0, dtype=np.float64)
-    first_states = ahead[starts].sum(axis=0, dtype=np.float64)
-    return np.concatenate([first_states, (moves * model.move).ravel(), emitted.ravel()])
+    first = np.cumsum(going) - going
+    position = np.repeat(np.arange(len(going)), going)
+    return starts[order][np.arange(len(position)) - first[position]] + position, first, going
+
+
+def _group_counts(classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, model: Model, into: list[np.ndarray]) -> None:
+    """Add the expected counts of a few sequences. Every step reads and writes one stretch of each array."""
+    places, first, going = _by_position(starts, lengths)
+    classes = classes[places]
+    move = model.move.astype(np.float32)
+    # A row for each state, so that every operation runs along the tokens.
+    emit = np.take(np.ascontiguousarray(model.emit.T, np.float32), classes, axis=1)
+    ahead, behind, scale = np.empty_like(emit), np.ones_like(emit), np.empty(len(classes), np.float32)
+    now = np.repeat(model.start.astype(np.float32)[:, None], len(starts), axis=1)
+    for t, (at, n) in enumerate(zip(first, going)):
+        here = slice(at, at + n)
+        now = (move.T @ now[:, :n] if t else now) * emit[:, here]
+        np.sum(now, axis=0, out=scale[here])
+        now /= scale[here]
+        ahead[:, here] = now
+    # From here on, ``emit`` holds what each token and all after it say about its state.
+    emit /= scale
+    for t in range(len(going) - 1, 0, -1):
+        here = slice(first[t], first[t] + going[t])
+        emit[:, here] *= behind[:, here]
+        behind[:, first[t - 1] : first[t - 1] + going[t]] = move @ emit[:, here]
+    earlier = np.arange(going[0], len(classes)) - np.repeat(going[:-1], going[1:])
+    into[1] += np.take(ahead, earlier, axis=1) @ emit[:, going[0] :].T * model.move
+    ahead *= behind
+    ahead /= ahead.sum(axis=0)
+    into[0] += ahead[:, : going[0]].sum(axis=1, dtype=np.float64)
+    for state, share in enumerate(ahead):
+        into[2][:, state] += np.bincount(classes, share, len(into[2]))
+
+
+def expected_counts(classes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, model: Model) -> np.ndarray:
+    """Expected counts of first states, moves and classes per state (Baum-Welch), flat in this order.
+
+    Sequences of similar length are worked on together, so that few steps have
+    few sequences left, and memory is bounded by :data:`TOKENS` or one sequence.
+    """
+    counts = [np.zeros(len(model.start)), np.zeros(model.move.shape), np.zeros(model.emit.shape)]
+    order = np.argsort(-lengths, kind="stable")
+    order = order[lengths[order] > 0]
+    ends, at = np.cumsum(lengths[order]), 0
+    while at < len(order):
+        room = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + TOKENS, "right"))
+        some = order[at : max(at + 1, min(room, at + SEQUENCES))]
+        _group_counts(classes, starts[some], lengths[some], model, counts)
+        at += len(some)
+    return np.concatenate([c.ravel() for c in counts])

@@ -35,8 +35,6 @@ SMOOTHING = 0.1
 COMMON, ENDINGS, COMMON_SHARE = 8192, 4096, 1e-4
 #: Bytes of text in a block.
 BLOCK = 1 << 24
-#: Tokens in a stretch that is trained on as one sequence.
-STRETCH = 512
 #: Rows of sums that one task adds up.
 FAN_IN = 32
 
@@ -51,9 +49,12 @@ def _count_words(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
         for n, batch in enumerate(blocks(batches, "text", BLOCK)):
-            words, offsets, data, _, last = word_hashes(batch.column("text"), lower=True, spans=True)
+            words, offsets, data, first, last = word_hashes(batch.column("text"), lower=True, spans=True)
             small = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint64)
-            ending = small[last - 1] + (small[last - 2] << np.uint64(8)) + (small[last - 3] << np.uint64(16)) if len(last) else words
+            ending = np.zeros(len(words), np.uint64)
+            for k in range(3):
+                # The word's own last three bytes, or fewer.
+                ending = (ending << np.uint64(8)) + np.where(last - first > k, small[np.maximum(last - 1 - k, first)], np.uint64(0))
             tokens = np.insert(words, offsets[1:], END)
             ending = np.insert(mixed(ending) % np.uint64(ENDINGS), offsets[1:], 0).astype(np.uint16)
             offsets = offsets + np.arange(len(offsets))
@@ -166,10 +167,7 @@ def _train(model: Model):
         for batch in batches:
             lengths = batch.column("n_tokens").to_numpy()
             classes = np.frombuffer(b"".join(batch.column("classes").to_pylist()), np.uint16)
-            parts = -(-lengths // STRETCH)
-            nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            starts = np.repeat(np.cumsum(lengths) - lengths, parts) + nth * STRETCH
-            total = total + expected_counts(classes, starts, np.minimum(np.repeat(lengths, parts) - nth * STRETCH, STRETCH), model)
+            total = total + expected_counts(classes, np.cumsum(lengths) - lengths, lengths, model)
         if isinstance(total, np.ndarray):
             yield pa.RecordBatch.from_arrays(_packed(total), names=["totals"])
 
