@@ -26,6 +26,8 @@ from fundflow.llm.storage import read_table, stored, whole_row
 
 #: Bins of ranks per source.
 BINS = 1 << 14
+#: How often a source's draw goes on after a document that did not fit.
+FILLS = 3
 
 
 def source_targets(
@@ -62,6 +64,38 @@ def source_targets(
     )
 
 
+def _take_more(rows: DataFrame) -> DataFrame:
+    """Draw further documents of each source in rank order while they fit, passing over any larger than the room left.
+
+    Bins of ranks are summed first, so only the documents of the bin in which
+    the room ends are put in order.
+    """
+    left = F.first("rest") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))
+    room = rows.groupBy(F.col("source").alias("of")).agg(left.alias("room"))
+    fits = F.col("rank").isNotNull() & ~F.col("drawn") & (F.col("size") <= F.col("room"))
+    open_rows = rows.join(room, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("fits", fits)
+    edges = (
+        open_rows.where("fits")
+        .groupBy("source", "bin")
+        .agg(F.sum("size").alias("in_bin"), F.first("room").alias("room"))
+        .withColumn("upto", F.sum("in_bin").over(W.partitionBy("source").orderBy("bin")))
+        .where("upto > room")
+        .groupBy(F.col("source").alias("of"))
+        .agg(F.min(F.struct("bin", (F.col("upto") - F.col("in_bin")).alias("before"))).alias("edge"))
+        .select("of", F.col("edge.bin").alias("edge"), F.col("edge.before").alias("before"))
+    )
+    placed = open_rows.join(edges, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    order = W.partitionBy("source").orderBy("rank", "doc_id", "text_hash", "size").rowsBetween(W.unboundedPreceding, 0)
+    at_edge = F.col("fits") & F.coalesce(F.col("bin") == F.col("edge"), F.lit(False))
+    below = F.col("fits") & (F.col("edge").isNull() | (F.col("bin") < F.col("edge")))
+    return (
+        placed.where(at_edge)
+        .withColumn("drawn", F.sum("size").over(order) + F.col("before") <= F.col("room"))
+        .unionByName(placed.where(~at_edge).withColumn("drawn", F.col("drawn") | below))
+        .drop("room", "fits", "edge", "before")
+    )
+
+
 def mixed_sizes(
     documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 7
 ) -> DataFrame:
@@ -75,9 +109,9 @@ def mixed_sizes(
     share its random number; documents without words get their certain copies
     only. An empty table gives an empty result.
 
-    The last document that a source's target would cut is replaced by the one
-    that closes the gap best, so the taken words end within half a document of
-    the target.
+    Documents are drawn in rank order. One that no longer fits into its
+    source's target is passed over, and smaller ones after it are still drawn.
+    In the end, the document that fits the remaining gap best closes it.
     """
     sized = stored(
         documents.select(
@@ -100,28 +134,11 @@ def mixed_sizes(
         .drop("of")
         .withColumn("rank", F.when((F.col("chance") > 0) & (F.col("size") > 0), odds))
         .withColumn("bin", F.floor(F.col("rank") / (1 + F.col("rank")) * BINS))
+        .withColumn("drawn", F.lit(False))
     )
-    by_bin = W.partitionBy("source").orderBy("bin")
-    edges = (
-        ranked.where("rank IS NOT NULL")
-        .groupBy("source", "bin")
-        .agg(F.sum("size").alias("in_bin"), F.first("rest").alias("rest"))
-        .withColumn("upto", F.sum("in_bin").over(by_bin))
-        .where("upto > rest")
-        .groupBy(F.col("source").alias("of"))
-        .agg(F.min(F.struct("bin", (F.col("upto") - F.col("in_bin")).alias("before"))).alias("edge"))
-        .select("of", F.col("edge.bin").alias("edge"), F.col("edge.before").alias("before"))
-    )
-    placed = ranked.join(edges, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-    order = W.partitionBy("source").orderBy("rank", "doc_id", "text_hash", "size").rowsBetween(W.unboundedPreceding, 0)
-    at_edge = F.col("rank").isNotNull() & F.coalesce(F.col("bin") == F.col("edge"), F.lit(False))
-    below = F.col("rank").isNotNull() & (F.col("edge").isNull() | (F.col("bin") < F.col("edge")))
-    drawn = stored(
-        placed.where(at_edge)
-        .withColumn("drawn", F.sum("size").over(order) + F.col("before") <= F.col("rest"))
-        .unionByName(placed.where(~at_edge).withColumn("drawn", below))
-        .drop("bin", "edge", "before")
-    )
+    drawn = ranked
+    for _ in range(FILLS):
+        drawn = stored(_take_more(drawn))
     gaps = (
         drawn.groupBy(F.col("source").alias("of"))
         .agg((F.first("rest") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("gap"))

@@ -36,7 +36,11 @@ DIGITS = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Cue words before an account number, in small letters.
 ACCOUNT_CUES = ("iban", "account", "acct", "ssn", "social security", "passport", "routing", "sort code", "tax id")
-ACCOUNT = re.compile(r"(?:[\x20_-]?(?:number|no|id|nr))?\.?[\x20]?[:#=]?[\x20]?([A-Z]{0,4}[0-9](?:[\x20-]?[A-Z0-9]){5,30})(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"(?:[\x20_-]?(?:number|no|id|nr))?\.?[\x20]?[:#=]?[\x20]?")
+#: An international number may have spaces; its check digits tell where it ends.
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[\x20-]?[A-Z0-9]){11,30}")
+#: Other numbers have 6 to 17 digits, up to 3 letters before them, and hyphens at most.
+NUMBER = re.compile(r"[A-Z]{0,3}[0-9](?:-?[0-9]){5,16}(?![A-Za-z0-9])")
 PROFILE = re.compile(r"://[A-Za-z0-9.-]+/(?:in|u|user|users|profile|people|@)/?[A-Za-z0-9._~@-]+")
 #: Street words that follow a house number and a name.
 STREETS = ("street", "avenue", "road", "boulevard", "lane", "drive")
@@ -76,7 +80,7 @@ def _emails(text: str, at: int, free: int) -> Read:
 
 def _quads(text: str, at: int, free: int) -> Read:
     lo, hi = _stretch(text, at, "0123456789.")
-    octet = lambda part: len(part.lstrip("0")) <= 3 and int(part) <= 255
+    octet = lambda part: len(part := part.lstrip("0")) <= 3 and int(part or 0) <= 255
     return [(*m.span(), all(map(octet, m[0].split(".")))) for m in QUAD.finditer(text, lo, hi)], hi
 
 
@@ -94,9 +98,24 @@ def _phones(text: str, at: int, free: int) -> Read:
     return ([(*m.span(), 10 <= sum(map(str.isdigit, m[0])) <= 15)], m.end()) if m else ([], free)
 
 
+def iban_end(text: str, at: int) -> int:
+    """Where the longest international account number from ``at`` on ends whose check digits fit, or -1."""
+    m = IBAN.match(text, at)
+    for end in range(m.end(), at + 14, -1) if m else ():
+        if not text[end : end + 1].isalnum() and text[end - 1].isalnum():
+            signs = text[at:end].replace(" ", "").replace("-", "")
+            if len(signs) >= 15 and int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1:
+                return end
+    return -1
+
+
 def _accounts(text: str, at: int, free: int) -> Read:
-    m = ACCOUNT.match(text, at + 1)
-    return ([(*m.span(1), True)], m.end()) if m else ([], free)
+    start = ACCOUNT.match(text, at + 1).end()
+    end = iban_end(text, start)
+    if end < 0:
+        m = NUMBER.match(text, start)
+        end = m.end() if m else -1
+    return ([(start, end, True)], end) if end > 0 else ([], free)
 
 
 def _profiles(text: str, at: int, free: int) -> Read:
