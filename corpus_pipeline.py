@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.llm.language import language_dictionaries, with_language
@@ -20,10 +20,15 @@ from fundflow.llm.private import with_personal_data
 from fundflow.llm.storage import read_table, stored
 
 
+def _with(rows: DataFrame, columns: list[str], **new: Column) -> DataFrame:
+    """The original ``columns`` of ``row``, some of them replaced by ``new`` ones."""
+    return rows.select(*[new[c].alias(c) if c in new else F.col(f"row.`{c}`") for c in columns])
+
+
 def keep_clear_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told; a missing ``lang`` is filled in."""
     told = with_language(docs, language_dictionaries(docs)).where("accepted")
-    return told.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return _with(told, docs.columns, lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,8 +38,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    clean = with_personal_data(docs).select("row.*", "clean")
-    return clean.withColumns({"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}).select(*docs.columns)
+    return _with(with_personal_data(docs), docs.columns, text=F.col("clean"), n_chars=F.length("clean").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
