@@ -28,6 +28,8 @@ from fundflow.llm.storage import read_table, stored, whole_row
 BINS = 1 << 14
 #: How often a source's draw goes on after a document that did not fit.
 FILLS = 3
+#: Up to so many sources, tables with a row for each are sent to all tasks, which leaves a source's documents where they are.
+FEW_SOURCES = 100_000
 
 
 def source_targets(
@@ -64,16 +66,17 @@ def source_targets(
     )
 
 
-def _take_more(rows: DataFrame) -> DataFrame:
+def _take_more(rows: DataFrame, few: bool) -> DataFrame:
     """Draw further documents of each source in rank order while they fit, passing over any larger than the room left.
 
     Bins of ranks are summed first, so only the documents of the bin in which
     the room ends are put in order.
     """
+    per_source = F.broadcast if few else (lambda table: table)
     left = F.first("rest") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))
     room = rows.groupBy(F.col("source").alias("of")).agg(left.alias("room"))
     fits = F.col("rank").isNotNull() & ~F.col("drawn") & (F.col("size") <= F.col("room"))
-    open_rows = rows.join(room, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("fits", fits)
+    open_rows = rows.join(per_source(room), F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("fits", fits)
     edges = (
         open_rows.where("fits")
         .groupBy("source", "bin")
@@ -84,7 +87,7 @@ def _take_more(rows: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("bin", (F.col("upto") - F.col("in_bin")).alias("before"))).alias("edge"))
         .select("of", F.col("edge.bin").alias("edge"), F.col("edge.before").alias("before"))
     )
-    placed = open_rows.join(edges, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    placed = open_rows.join(per_source(edges), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
     order = W.partitionBy("source").orderBy("rank", "doc_id", "text_hash", "size").rowsBetween(W.unboundedPreceding, 0)
     at_edge = F.col("fits") & F.coalesce(F.col("bin") == F.col("edge"), F.lit(False))
     below = F.col("fits") & (F.col("edge").isNull() | (F.col("bin") < F.col("edge")))
@@ -136,9 +139,9 @@ def mixed_sizes(
         .withColumn("bin", F.floor(F.col("rank") / (1 + F.col("rank")) * BINS))
         .withColumn("drawn", F.lit(False))
     )
-    drawn = ranked
+    drawn, few = ranked, targets.count() <= FEW_SOURCES
     for _ in range(FILLS):
-        drawn = stored(_take_more(drawn))
+        drawn = stored(_take_more(drawn, few))
     gaps = (
         drawn.groupBy(F.col("source").alias("of"))
         .agg((F.first("rest") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("gap"))
