@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from fundflow.plans.approximate import reports as approximate
 from fundflow.plans.drops import lines
-from fundflow.plans.forecasts import backtests, forest, linear, users, weekday
+from fundflow.plans.forecasts import backtests, forest, linear, redeemers, users, weekday
 from fundflow.plans.ingest import ledger, merge
 from fundflow.plans.quality import checks
 from fundflow.plans.reports import activity, balances, flows, ranking
@@ -22,7 +22,8 @@ from fundflow.session import build_session
 from fundflow.sources.tables import Tables
 
 MODULES = (
-    flows, activity, balances, ranking, lines, ledger, merge, checks, daily, frames, linear, weekday, backtests, forest, users, approximate
+    flows, activity, balances, ranking, lines, ledger, merge, checks, daily, frames, linear, weekday, backtests, forest, users, redeemers,
+    approximate,
 )
 
 
@@ -52,6 +53,7 @@ PUBLISHED = {
     "ingest_user_balance": lambda tables, out: ledger.publish_ingest_user_balance(tables.spark, tables.user_balance, out),
     "build_full_ledger": lambda tables, out: merge.publish_full_ledger(tables.user_balance, tables.balance_lines, out),
     "forecast_forest_flows": forest.publish_forest_flows,
+    "predict_redeeming_users": redeemers.publish_redeeming_users,
     "publish_best_forecast": backtests.publish_best_forecast,
     "forecast_linear": _publish_forecast_linear,
 }

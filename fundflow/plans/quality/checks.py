@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fundflow.functions.dates import month_start
 from fundflow.functions.money import sum_or_zero
 from fundflow.sources.ledger import ledger_rows
+from fundflow.sources.rates import yield_by_day
 from fundflow.sources.tables import Tables
 
 # Each rule: a total and the parts it must equal, as named in the ledger.
@@ -103,3 +104,32 @@ def balance_continuity_breaks(ledger: DataFrame) -> DataFrame:
 
 def balance_continuity_breaks_job(spark: SparkSession, folder: str) -> DataFrame:
     return balance_continuity_breaks(Tables(spark, folder).user_balance)
+
+
+def credited_yield_check(ledger: DataFrame, yields: DataFrame) -> DataFrame:
+    """Per user and month, the yield credited beside the yield that the published rates give.
+
+    The rates are per 10,000 units of the balance a day starts from. Rows
+    without a credit, a previous balance or a published rate can't be checked;
+    they count in ``ledger_rows`` only.
+    """
+    rows = ledger_rows(ledger, columns=("share_amt", "prev_balance"))
+    # One row per calendar day.
+    published = yield_by_day(yields, ("mfd_daily_yield",))
+    due = F.col("prev_balance") * F.col("mfd_daily_yield") / 10000
+    checked = F.col("share_amt").isNotNull() & due.isNotNull()
+    return (
+        rows.join(F.broadcast(published), "report_date", "left")
+        .groupBy("user_id", month_start("report_date").alias("month"))
+        .agg(
+            F.count("*").alias("ledger_rows"),
+            F.count_if(checked).alias("checked_rows"),
+            sum_or_zero(F.when(checked, F.col("share_amt"))).alias("credited"),
+            F.coalesce(F.sum(F.when(checked, due)), F.lit(0.0)).alias("expected"),
+        )
+    )
+
+
+def credited_yield_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return credited_yield_check(t.user_balance, t.fund_yield)

@@ -6,18 +6,20 @@ checkpoint which files each micro-batch read, so a restarted query neither
 skips nor repeats a file.
 
 Daily totals, per-city totals and the days on which users were active are
-written per micro-batch into ``{table}/batch_id=N/run=R`` and combined when
-read: amounts are summed, and sets of days, one bit each, are united. If a batch is replayed after a failure, its second copy lands under a
-new ``run`` and the reader keeps only the first run of each batch, so nothing
-is counted twice and nothing is ever deleted. The typed ledger goes through
-Spark's Parquet file sink, whose commit log makes it exactly-once.
+reduced per micro-batch, to one row per key, and appended to a table with the
+number of their batch. Readers combine the batches: amounts are summed, and
+sets of days, one bit each, are united. After a failure Spark runs the same
+batch again on the same files, which appends equal rows; readers take one row
+per key and batch, so nothing is counted twice, and nothing is ever deleted.
+The typed ledger goes through Spark's Parquet file sink, which writes each
+batch exactly once.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ from fundflow.sources.lines import activity_lines, classify_ledger_lines, flow_l
 from fundflow.sources.tables import LINES, SCHEMAS
 
 MIN_DAYS = 5
+ACTIVE_KEYS = ["user_id", "month"]
 
 
 def read_drops(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,91 +41,33 @@ def read_drops(spark: SparkSession, landing: str, max_files_per_trigger: int | N
     return reader.parquet(landing)
 
 
-COMMITS, SNAPSHOTS = "_commits", "_snapshots"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
-
-
-def _commit(spark: SparkSession, table: str, batch_id: int, run: str) -> None:
-    """Record that a run has written a batch completely. Only recorded runs are ever read."""
-    row = spark.createDataFrame([(batch_id, run)], "batch_id bigint, run string")
-    row.coalesce(1).write.mode("append").parquet(f"{table}/{COMMITS}")
+def _appending_to(table: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A batch writer that appends ``reduce(batch)``, one row per key, with its ``batch_id``."""
 
-
-def _committed(spark: SparkSession, table: str) -> DataFrame:
-    """One complete run per batch: ``batch_id`` and ``run``, empty before the first."""
-    path, schema = f"{table}/{COMMITS}", "batch_id bigint, run string"
-    rows = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
-    return rows.groupBy("batch_id").agg(F.min("run").alias("run"))
-
-
-def _per_batch_writer(table: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        run = f"r{uuid.uuid4().hex}"
-        reduce(batch).write.mode("errorifexists").parquet(f"{table}/batch_id={batch_id}/run={run}")
-        _commit(batch.sparkSession, table, batch_id, run)
+        reduce(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
 
     return write
 
 
-def read_batches(spark: SparkSession, table: str, after: int = -1, upto: int | None = None) -> DataFrame:
-    """Rows of the batches in ``(after, upto]``, from one complete run of each."""
-    runs = _committed(spark, table).where(F.col("batch_id") > after)
-    if upto is not None:
-        runs = runs.where(F.col("batch_id") <= upto)
-    return spark.read.parquet(table).join(runs, ["batch_id", "run"], "left_semi").drop("batch_id", "run")
-
-
 def _combined(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: ``days`` united, other values summed."""
     values = [c for c in rows.columns if c not in keys]
     return rows.groupBy(*keys).agg(*[(F.bit_or(c) if c == "days" else F.sum(c)).alias(c) for c in values])
 
 
-def _latest_snapshot(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    """The newest complete snapshot and the last batch it covers, or ``(None, -1)``."""
-    path = f"{table}/{SNAPSHOTS}"
-    latest = _committed(spark, path).sort(F.desc("batch_id")).first()
-    if latest is None:
-        return None, -1
-    return spark.read.parquet(f"{path}/through={latest.batch_id}/run={latest.run}"), latest.batch_id
-
-
 def additive_totals(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
-    """Current totals of an additive stream output: the latest snapshot plus the batches after it.
+    """Current totals of a stream that appends its batches to ``table``, with the columns of ``schema``.
 
-    Before the first complete batch, the result is an empty table with ``schema``.
+    Empty before the first batch is written.
     """
-    if _committed(spark, table).isEmpty():
+    try:
+        rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(table)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    snapshot, through = _latest_snapshot(spark, table)
-    rows = read_batches(spark, table, after=through)
-    if snapshot is not None:
-        rows = snapshot.unionByName(rows)
-    return _combined(rows, keys)
-
-
-def compact(spark: SparkSession, table: str, keys: list[str]) -> int:
-    """Write a snapshot of the totals through the newest complete batch; returns that batch id, -1 for none.
-
-    Readers then combine the snapshot with later batches only, so reading
-    stays cheap however long the stream runs. Nothing is rewritten or
-    removed: a snapshot goes to a new ``through=N/run=R`` folder.
-    """
-    snapshot, through = _latest_snapshot(spark, table)
-    top = _committed(spark, table).agg(F.max("batch_id")).first()[0]
-    if top is None or top <= through:
-        return through
-    rows = read_batches(spark, table, after=through, upto=top)
-    if snapshot is not None:
-        rows = snapshot.unionByName(rows)
-    run = f"r{uuid.uuid4().hex}"
-    _combined(rows, keys).write.mode("errorifexists").parquet(f"{table}/{SNAPSHOTS}/through={top}/run={run}")
-    _commit(spark, f"{table}/{SNAPSHOTS}", top, run)
-    return int(top)
+    return _combined(rows.dropDuplicates([*keys, "batch_id"]).drop("batch_id"), keys)
 
 
 def _start(stream: DataFrame, writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -150,7 +95,7 @@ def start_daily_flow(
     report day. Read the totals with :func:`daily_flow_totals`.
     """
     lines = flow_lines(read_drops(spark, landing, max_files_per_trigger))
-    writer = _per_batch_writer(table, lambda b: _daily_sums(b, ["report_date"]))
+    writer = _appending_to(table, lambda b: _daily_sums(b, ["report_date"]))
     return _start(lines, writer, checkpoint, available_now, processing_time)
 
 
@@ -183,7 +128,7 @@ def start_city_daily_flow(
         per_user = _daily_sums(batch, ["user_id", "report_date"])
         return _daily_sums(per_user.join(cities, "user_id", "inner"), ["city", "report_date"])
 
-    writer = _per_batch_writer(table, reduce)
+    writer = _appending_to(table, reduce)
     return _start(lines, writer, checkpoint, available_now, processing_time)
 
 
@@ -213,7 +158,7 @@ def start_active_users(
         month_start("report_date").alias("month"),
         F.expr("shiftleft(1L, dayofmonth(report_date) - 1)").alias("days"),
     )
-    writer = _per_batch_writer(table, lambda b: _combined(b, ACTIVE_KEYS))
+    writer = _appending_to(table, lambda b: _combined(b, ACTIVE_KEYS))
     return _start(days, writer, checkpoint, available_now, processing_time)
 
 
@@ -223,12 +168,6 @@ def active_users_counts(spark: SparkSession, table: str, min_days: int = MIN_DAY
     return users.groupBy("month").agg(F.count_if(F.bit_count("days") >= min_days).alias("active_users"))
 
 
-# Keys of each additive output, for :func:`compact`.
-DAILY_KEYS = ["report_date"]
-CITY_KEYS = ["city", "report_date"]
-ACTIVE_KEYS = ["user_id", "month"]
-
-
 def start_ingest_lines(
     spark: SparkSession,
     landing: str,

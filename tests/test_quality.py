@@ -13,6 +13,7 @@ from tests.support import assert_same
     ("ledger_rule_breaks", checks.ledger_rule_breaks_job),
     ("category_spend_monthly", checks.category_spend_monthly_job),
     ("balance_continuity_breaks", checks.balance_continuity_breaks_job),
+    ("credited_yield_check", checks.credited_yield_check_job),
 ])
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, name, job, folder_name):
@@ -41,3 +42,12 @@ def test_balances_continue_from_the_day_before_or_from_another_row(spark):
     found = {(r.user_id, str(r.report_date)): (r.compared_rows, r.break_rows) for r in checks.balance_continuity_breaks(df).collect()}
     # User 2's row from 80 to 80 vouches neither for itself nor for the next one.
     assert found == {(1, "2014-03-03"): (2, 2), (2, "2014-03-02"): (8, 4)}
+
+
+def test_only_rows_with_a_credit_a_balance_and_a_rate_are_checked(spark):
+    # Made-up postings: user, day, credit, previous balance. The 3rd has no published yield.
+    rows = [(1, "20140301", 2, 20000), (1, "20140302", 0, 10000), (1, "20140303", 5, 10000), (1, "20140301", None, 10000), (2, "20140301", 1, None)]
+    ledger = spark.createDataFrame(rows, "user_id long, report_date string, share_amt long, prev_balance long")
+    yields = spark.createDataFrame([("20140301", 1.5), ("20140302", 1.0), ("20140303", None)], "mfd_date string, mfd_daily_yield double")
+    found = sorted(tuple(r)[:1] + tuple(r)[2:] for r in checks.credited_yield_check(ledger, yields).collect())
+    assert found == [(1, 4, 2, 2, 4.0), (2, 1, 0, 0, 0.0)]

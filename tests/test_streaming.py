@@ -50,16 +50,13 @@ def waves(spark):
     return df, root, first, second
 
 
-def _run_twice(spark, waves, start, name, compact_keys=None, **kw):
+def _run_twice(spark, waves, start, name, **kw):
     df, root, first, second = waves
     landing = os.path.join(root, name, "landing")
     table = os.path.join(root, name, "table")
     ckpt = os.path.join(root, name, "ckpt")
     first.repartition(4, "file_name").write.parquet(os.path.join(landing, "wave1"))
     start(spark, landing, table=table, checkpoint=ckpt, max_files_per_trigger=2, **kw).awaitTermination()
-    if compact_keys:
-        # Compacting between the waves must not change what readers see.
-        assert drops.compact(spark, table, compact_keys) >= 0
     second.repartition(4, "file_name").write.parquet(os.path.join(landing, "wave2"))
     start(spark, landing, table=table, checkpoint=ckpt, max_files_per_trigger=2, **kw).awaitTermination()
     # A third start with nothing new must not change anything.
@@ -68,12 +65,10 @@ def _run_twice(spark, waves, start, name, compact_keys=None, **kw):
 
 
 def test_daily_flow_stream_equals_batch(spark, waves):
-    df, table = _run_twice(spark, waves, drops.start_daily_flow, "daily", compact_keys=drops.DAILY_KEYS)
+    df, table = _run_twice(spark, waves, drops.start_daily_flow, "daily")
     got = sorted(drops.daily_flow_totals(spark, table).collect())
     want = sorted(batch.daily_flow_text(df).collect())
     assert got == want and len(got) > 30
-    drops.compact(spark, table, drops.DAILY_KEYS)
-    assert sorted(drops.daily_flow_totals(spark, table).collect()) == want
 
 
 def test_city_stream_matches_profiles(spark, waves):
@@ -87,7 +82,7 @@ def test_city_stream_matches_profiles(spark, waves):
 
 def test_active_users_stream_counts_each_user_day_once(spark, waves):
     assert drops.active_users_counts(spark, f"{waves[1]}/none-yet").count() == 0
-    df, table = _run_twice(spark, waves, drops.start_active_users, "active", compact_keys=drops.ACTIVE_KEYS)
+    df, table = _run_twice(spark, waves, drops.start_active_users, "active")
     got = {r.month: r.active_users for r in drops.active_users_counts(spark, table).collect()}
     per_user = activity_lines(df).groupBy("user_id", F.trunc("report_date", "month").alias("month")).agg(
         F.count_distinct("report_date").alias("active_days")
@@ -104,18 +99,21 @@ def test_ingest_stream_has_each_line_once(spark, waves):
     assert rejected.count() > 0
 
 
-def test_half_written_batch_is_not_read(spark):
+def test_replayed_and_half_written_batches_count_once(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="fundflow-half-"), "table")
-    assert drops.daily_flow_totals(spark, table).count() == 0
-    day = spark.sql("SELECT DATE'2014-08-01' AS report_date, 5L AS purchase, 7L AS redeem")
-    write = drops._per_batch_writer(table, lambda b: b)
-    # A run that ended before its commit, with the smallest name; then the whole batch again.
-    day.where("false").write.parquet(f"{table}/batch_id=0/run=r0")
-    assert drops.compact(spark, table, ["report_date"]) == -1
-    write(day, 0)
-    assert [tuple(r)[1:] for r in drops.daily_flow_totals(spark, table).collect()] == [(5, 7)]
-    # A batch in the middle of its write is in no snapshot, and counts once it is complete.
-    day.write.parquet(f"{table}/batch_id=1/run=r0")
-    assert drops.compact(spark, table, ["report_date"]) == 0
-    write(day, 1)
-    assert [tuple(r)[1:] for r in drops.daily_flow_totals(spark, table).collect()] == [(10, 14)]
+    totals = lambda: [tuple(r)[1:] for r in drops.daily_flow_totals(spark, table).sort("report_date").collect()]
+    assert totals() == []
+    # Made-up sums of two days.
+    days = spark.sql("SELECT * FROM VALUES (DATE'2014-08-01', 5L, 7L), (DATE'2014-08-02', 1L, 2L) AS t(report_date, purchase, redeem)")
+    write = drops._appending_to(table, lambda b: b)
+    # The first attempt ended when only one of its files was in place; then the whole batch ran again, twice.
+    write(days.where("purchase = 5"), 0)
+    write(days, 0)
+    write(days.repartition(3), 0)
+    assert totals() == [(5, 7), (1, 2)]
+    # Equal rows of another batch are new money.
+    write(days, 1)
+    assert totals() == [(10, 14), (2, 4)]
+    # A task that has not finished leaves its file in Spark's temporary folder, which readers skip.
+    days.write.parquet(f"{table}/_temporary/0/task_0")
+    assert totals() == [(10, 14), (2, 4)]
