@@ -25,6 +25,8 @@ from fundflow.llm.columns import in_fold
 from fundflow.llm.storage import read_table, whole_row
 
 UNKNOWN = "und"
+#: Parts in which a language's hashes are ranked before they meet.
+SPREAD = 256
 #: Bytes compressed at a time.
 BLOCK = 1500
 #: Matches from four bytes on, so that common syllables count.
@@ -44,36 +46,46 @@ SETTINGS = {
 LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 
 
-def language_dictionaries(labelled: DataFrame, texts: int = 200, chars: int = 500) -> dict[str, bytes]:
+def language_dictionaries(
+    labelled: DataFrame, texts: int = 200, chars: int = 500, least_chars: int = 20
+) -> dict[str, bytes]:
     """A dictionary per language from ``text`` and ``lang`` of labelled rows.
 
     It holds ``chars`` characters from the middle of ``texts`` texts per
     language at most, those with the smallest hash: a bounded sample that does
     not depend on how the table is stored. Equal pieces count once, so copies
-    of one text do not crowd out others. Rows without text or language are
-    left out. Only this sample comes to the driver.
+    of one text do not crowd out others. Texts under ``least_chars`` characters
+    teach little and serve only languages that have no longer ones. Rows
+    without text or language are left out. Only this sample comes to the driver.
 
     Hashes alone decide how far each language's sample reaches, so no other
-    text is moved.
+    text is moved. They are first ranked in ``SPREAD`` parts per language, so a
+    language with most of the rows is divided over that many groups, each of
+    which passes on ``texts`` hashes at most.
     """
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - chars) / 2).cast("int") + 1)
     pieces = (
         labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-        .where(F.length("text") >= 20)
-        .select("lang", F.substring(F.col("text"), middle, F.lit(chars)).alias("text"))
+        .select("lang", (F.length("text") < least_chars).alias("short"), F.substring(F.col("text"), middle, F.lit(chars)).alias("text"))
         .withColumn("text_hash", F.xxhash64("text"))
     )
+    order = W.orderBy("short", "text_hash")
+    part = F.pmod("text_hash", F.lit(SPREAD))
     reach = (
-        pieces.select(F.col("lang").alias("of"), "text_hash")
+        pieces.select(F.col("lang").alias("of"), "short", "text_hash")
         .distinct()
-        .withColumn("n", F.row_number().over(W.partitionBy("of").orderBy("text_hash")))
+        .withColumn("n", F.row_number().over(order.partitionBy("of", part)))
         .where(F.col("n") <= texts)
-        .groupBy("of")
+        .withColumn("n", F.row_number().over(order.partitionBy("of")))
+        .where(F.col("n") <= texts)
+        .groupBy("of", F.col("short").alias("only_short"))
         .agg(F.max("text_hash").alias("last"))
+        .groupBy("of")
+        .agg(F.min("only_short").alias("only_short"), F.min_by("last", "only_short").alias("last"))
     )
     # One row per language.
     sample = (
-        pieces.join(F.broadcast(reach), (F.col("lang") == F.col("of")) & (F.col("text_hash") <= F.col("last")))
+        pieces.join(F.broadcast(reach), (F.col("lang") == F.col("of")) & (F.col("short") == F.col("only_short")) & (F.col("text_hash") <= F.col("last")))
         .select("lang", "text")
         .distinct()
         .groupBy("lang")
