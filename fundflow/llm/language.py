@@ -26,7 +26,7 @@ from fundflow.llm.storage import read_table, whole_row
 
 UNKNOWN = "und"
 #: Parts in which a language's hashes are ranked before they meet.
-SPREAD = 256
+SPREAD = 16
 #: Bytes compressed at a time.
 BLOCK = 1500
 #: Matches from four bytes on, so that common syllables count.
